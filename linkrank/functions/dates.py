@@ -30,12 +30,12 @@ def epoch_millis(ts_text: Column) -> Column:
 def utc_text(epoch_ms: Column) -> Column:
     """Format epoch milliseconds as yyyy-MM-ddTHH:mm:ssZ in UTC.
 
-    Seconds are added to a zone-less epoch, so the session time zone plays
-    no part in the result.
+    Whole seconds are added to a zone-less epoch and the zone-less value is
+    cast to text, so the session time zone plays no part in the result
+    (formatting functions would convert through the session zone).
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     seconds = F.floor(epoch_ms / 1000).cast("decimal(18,6)")
     local = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-    return F.when(
-        epoch_ms.isNotNull(), F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("Z"))
-    )
+    text = F.regexp_replace(local.cast("string"), " ", "T")
+    return F.when(epoch_ms.isNotNull(), F.concat(text, F.lit("Z")))

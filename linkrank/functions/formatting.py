@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +46,7 @@ def java_double_text(x: float) -> str:
     return f"{lead}{ds[0]}.{frac}E{point - 1}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _double_text(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else java_double_text(float(v)))
 

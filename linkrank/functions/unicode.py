@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,7 +22,7 @@ def fold_title(title: str | None) -> str | None:
     return unicodedata.normalize("NFC", title).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold(titles: pd.Series) -> pd.Series:
     return titles.map(fold_title)
 
