@@ -77,6 +77,18 @@ def _blank(c: Column) -> Column:
     return strip_ws(c) == ""
 
 
+def _keep_if(parsed: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``parsed`` where ``cond`` holds, projected to ``cols``.
+
+    A filter on the parsed fields would be pushed below the projection that
+    computes them, and Catalyst would then evaluate the record split and the
+    tokenisation once per reference.  Emitting the kept row from a generator
+    (``inline`` of a one-row array, or of nothing) keeps every expression
+    evaluated once per record.
+    """
+    return parsed.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
+
+
 def parse_revisions(
     records: DataFrame, require_date: bool = True, dedupe: bool = True, keep: list[str] | None = None
 ) -> DataFrame:
@@ -91,12 +103,11 @@ def parse_revisions(
     input columns (such as landed_at) along.
     """
     parsed = _layout(records, require_date)
-    accepted = parsed.where((F.col("_body") != "") & F.col("reason").isNull()).select(
-        *REVISION_COLUMNS, *(keep or [])
-    )
+    accepted = (F.col("_body") != "") & F.col("reason").isNull()
+    rows = _keep_if(parsed, accepted, [*REVISION_COLUMNS, *(keep or [])])
     if dedupe:
-        accepted = accepted.dropDuplicates(["dump_file", "byte_offset"])
-    return accepted
+        rows = rows.dropDuplicates(["dump_file", "byte_offset"])
+    return rows
 
 
 def rejected_records(records: DataFrame, require_date: bool = True) -> DataFrame:
@@ -105,11 +116,8 @@ def rejected_records(records: DataFrame, require_date: bool = True) -> DataFrame
     Columns: dump_file, byte_offset, value (unchanged), reason.
     """
     parsed = _layout(records, require_date)
-    return (
-        parsed.where(F.col("reason").isNotNull())
-        .select("dump_file", "byte_offset", "value", "reason")
-        .dropDuplicates(["dump_file", "byte_offset"])
-    )
+    rows = _keep_if(parsed, F.col("reason").isNotNull(), ["dump_file", "byte_offset", "value", "reason"])
+    return rows.dropDuplicates(["dump_file", "byte_offset"])
 
 
 def blank_records(records: DataFrame) -> DataFrame:

@@ -23,9 +23,22 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing records is CPU-bound; a table held in a few large row groups
+    would otherwise be parsed by a few tasks.  A table of many files
+    already scans in many tasks and passes through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dump_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw dump records: dump_file, byte_offset, landed_at, value."""
-    return load_table(spark, folder, "dump_records")
+    return spread(load_table(spark, folder, "dump_records"))
 
 
 def revision_feed(spark: SparkSession, folder: str) -> DataFrame:
