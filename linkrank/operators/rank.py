@@ -135,6 +135,15 @@ def _value(v: float | str) -> Column:
     return F.col(v) if isinstance(v, str) else F.lit(float(v))
 
 
+def with_params(graph: DataFrame, params: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """Attach the per-key rule columns to every edge, once, before the loop.
+
+    ``params`` is a request table, one row per ranked graph, so it is
+    broadcast; the join keeps the graph's partitioning by (keys, src).
+    """
+    return graph.join(F.broadcast(params), list(keys))
+
+
 def rank_round(
     graph: DataFrame,
     ranks: DataFrame,
@@ -144,33 +153,28 @@ def rank_round(
 ) -> DataFrame:
     """One round of the recurrence over a :func:`rank_graph` table.
 
-    ``params`` holds one row per key with the columns ``rule`` names; it
-    is a request table, one row per ranked graph, so it is broadcast.
+    When ``rule`` names columns, the graph carries them (see
+    :func:`with_params`), or ``params`` supplies them per key.  They are
+    constant within a key, so the sum per target simply groups by them too.
     """
     if isinstance(rule, str):
         _check_policy(rule)
         rule = RoundRule(rule)
     keys = list(keys)
+    if params is not None and not rule.constant():
+        graph = with_params(graph, params, keys)
     r = ranks.select(*keys, F.col("title").alias("src"), F.col("rank").alias("_rank"))
-    if rule.constant() and rule.unranked == "drop":
-        joined = graph.join(r, [*keys, "src"], "inner")
-    else:
-        joined = graph.join(r, [*keys, "src"], "left")
-    if not rule.constant():
-        joined = joined.join(F.broadcast(params), keys)
+    how = "inner" if rule.constant() and rule.unranked == "drop" else "left"
+    joined = graph.join(r, [*keys, "src"], how)
     carried = F.when(F.col("_rank").isNotNull(), F.col("_rank")).when(rule.hold(), F.lit(1.0))
     contrib = carried * F.col("weight") / F.col("out_degree")
-    aggs = [F.sum(contrib).alias("_sum")]
-    if not rule.constant():
-        aggs += [F.max(_value(rule.damping)).alias("_d"), F.max(_value(rule.offset)).alias("_o")]
-        damping, offset = F.col("_d"), F.col("_o")
-    else:
-        damping, offset = _value(rule.damping), _value(rule.offset)
-    summed = joined.groupBy(*keys, "dst").agg(*aggs).where(F.col("_sum").isNotNull())
+    rule_cols = [v for v in (rule.damping, rule.offset) if isinstance(v, str)]
+    summed = joined.groupBy(*keys, "dst", *rule_cols).agg(F.sum(contrib).alias("_sum"))
+    summed = summed.where(F.col("_sum").isNotNull())
     return summed.select(
         *keys,
         F.col("dst").alias("title"),
-        (offset + damping * F.col("_sum")).alias("rank"),
+        (_value(rule.offset) + _value(rule.damping) * F.col("_sum")).alias("rank"),
     )
 
 
@@ -261,32 +265,44 @@ def iterate_ranks(
     def wanted(k: int) -> bool:
         return on_round is not None and on_round(k, None)
 
+    if params is not None and not rule.constant():
+        graph, params = with_params(graph, params, keys), None
     cached = graph.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def active_at(k: int) -> list | None:
+        if not rounds_per_key:
+            return None
+        return sorted(kv for kv, n in rounds_per_key.items() if n >= k)
+
     try:
         if start is None:
-            ranks = save(starting_ranks(cached, keys), 0)
+            whole = save(starting_ranks(cached, keys), 0)
             first_round = 1
         else:
-            ranks = start
+            whole = start
+        # Keys past their own round count are split off only from a saved
+        # state (a file scan) and joined back only when saving, so no
+        # round's plan refers to the previous round twice.
+        ranks, frozen, moving_graph, active = whole, None, cached, active_at(first_round - 1)
         last = first_round - 1
         for k in range(first_round, iterations + 1):
-            if rounds_per_key:
-                active = [kv for kv, n in rounds_per_key.items() if n >= k]
-                if not active:
+            now = active_at(k)
+            if now is not None and now != active:
+                if not now:
                     break
-                if len(active) < len(rounds_per_key):
-                    cond = _any_key(keys, active)
-                    moving = rank_round(cached.where(cond), ranks.where(cond), rule, keys, params)
-                    ranks = moving.unionByName(ranks.where(~cond))
-                else:
-                    ranks = rank_round(cached, ranks, rule, keys, params)
-            else:
-                ranks = rank_round(cached, ranks, rule, keys, params)
+                active = now
+                ranks, frozen, moving_graph = whole.where(_any_key(keys, now)), whole.where(~_any_key(keys, now)), cached.where(_any_key(keys, now))
+            ranks = rank_round(moving_graph, ranks, rule, keys, params)
             last = k
-            if k % save_every == 0 or k == iterations or wanted(k):
-                ranks = save(ranks, k)
+            changes_next = now is not None and active_at(k + 1) != now
+            if k % save_every == 0 or k == iterations or wanted(k) or changes_next:
+                whole = save(ranks if frozen is None else ranks.unionByName(frozen), k)
+                if frozen is None:
+                    ranks = whole
+                else:
+                    ranks, frozen = whole.where(_any_key(keys, active)), whole.where(~_any_key(keys, active))
         if not run.saved or run.saved[-1] != last:
-            ranks = save(ranks, last)
+            save(ranks if frozen is None else ranks.unionByName(frozen), last)
     finally:
         cached.unpersist()
     return run

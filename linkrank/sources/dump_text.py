@@ -16,15 +16,19 @@ RECORD_SEPARATOR = "\n\n"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-blank record of a file or folder: dump_file, value (stripped).
+    """One row per non-blank record of a file or folder: dump_file, byte_offset, value.
 
     Extra blank lines give empty pieces, which are dropped; surrounding
-    white space of each record is removed.
+    white space of each record is removed.  The text reader does not
+    expose byte positions, so byte_offset is a position number that is
+    unique within one read and rises with the position in each file.
     """
     raw = spark.read.text(path, lineSep=RECORD_SEPARATOR)
     file_name = F.element_at(F.split(F.input_file_name(), "/"), -1)
     value = strip_ws(F.col("value"))
-    return raw.select(file_name.alias("dump_file"), value.alias("value")).where(F.col("value") != "")
+    return raw.select(
+        file_name.alias("dump_file"), F.monotonically_increasing_id().alias("byte_offset"), value.alias("value")
+    ).where(F.col("value") != "")
 
 
 def write_dump_text(records: DataFrame, path: str) -> None:

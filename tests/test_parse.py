@@ -6,7 +6,6 @@ import datetime as dt
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.operators.revisions import (
     latest_revisions,
@@ -164,5 +163,5 @@ def test_reading_dump_text_loses_no_record(spark, tmp_path, variant):
 
 def test_read_records_feeds_the_parser(spark, tmp_path):
     (tmp_path / "d.txt").write_text("\n\n".join(golden_text()))
-    recs = read_records(spark, str(tmp_path)).withColumn("byte_offset", F.monotonically_increasing_id())
+    recs = read_records(spark, str(tmp_path))
     assert parse_revisions(recs).count() == 11
