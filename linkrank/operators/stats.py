@@ -44,11 +44,22 @@ def ingest_stats(records: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Stripped record texts held at two or more distinct positions.
 
-    Texts compare exactly; the group counts aggregate map-side first.
+    Texts compare exactly.  Grouping every record by its whole text would
+    shuffle the entire dump, so repeated texts are found by a fingerprint
+    first (two hashes and the length, a few bytes per position); only the
+    records whose fingerprint occurs at two or more positions are then
+    grouped by their exact text.  Equal texts always share a fingerprint,
+    so nothing is missed, and the exact grouping separates any collisions.
     """
-    distinct = records.dropDuplicates(["dump_file", "byte_offset"]).select(
-        "dump_file", "byte_offset", strip_ws(F.col("value")).alias("value")
-    ).where(F.col("value") != "")
+    texts = records.select("dump_file", "byte_offset", strip_ws(F.col("value")).alias("value")).where(
+        F.col("value") != ""
+    )
+    fingerprint = [F.xxhash64("value").alias("_h1"), F.hash("value").alias("_h2"), F.length("value").alias("_len")]
+    keys = ["_h1", "_h2", "_len"]
+    positions = texts.select("dump_file", "byte_offset", *fingerprint).dropDuplicates(["dump_file", "byte_offset"])
+    shared = positions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*keys)
+    candidates = texts.select("*", *fingerprint).join(shared, keys, "left_semi")
+    distinct = candidates.dropDuplicates(["dump_file", "byte_offset"])
     return (
         distinct.groupBy("value")
         .agg(
