@@ -362,54 +362,148 @@ FROM t WHERE ms IS NOT NULL AND epoch_us(received_at) - ms * 1000 > 86400000000
 """
 
 
-def rounds_sql(edges: str, n: int, hold: bool, damping: str = "0.85e0", offset: str = "0.15e0") -> str:
-    """CTEs r0..rn of the damped recurrence over an edge query (src, dst, weight).
+def rounds_sql(
+    edges: str, n: int, hold: bool, damping: str = "0.85e0", offset: str = "0.15e0", prefix: str = ""
+) -> str:
+    """CTEs <prefix>g and <prefix>r0..rn of the damped recurrence over an edge query.
 
     ``edges`` yields one row per distinct (src, dst) with its weight; the
     degree of a source is the sum of its weights.
     """
+    g = f"{prefix}g"
     parts = [
-        f"g AS (SELECT src, dst, weight, sum(weight) OVER (PARTITION BY src) AS deg FROM ({edges}))",
-        "r0 AS (SELECT DISTINCT src AS title, 1.0e0 AS rank FROM g)",
+        f"{g} AS (SELECT src, dst, weight, sum(weight) OVER (PARTITION BY src) AS deg FROM ({edges}))",
+        f"{prefix}r0 AS (SELECT DISTINCT src AS title, 1.0e0 AS rank FROM {g})",
     ]
+    carried, join = ("coalesce(r.rank, 1.0e0)", "LEFT JOIN") if hold else ("r.rank", "JOIN")
     for k in range(1, n + 1):
-        if hold:
-            carried = "coalesce(r.rank, 1.0e0)"
-            join = "LEFT JOIN"
-        else:
-            carried = "r.rank"
-            join = "JOIN"
         parts.append(
-            f"r{k} AS (SELECT g.dst AS title, {offset} + {damping} * sum({carried} * g.weight / g.deg) AS rank "
-            f"FROM g {join} r{k - 1} r ON g.src = r.title GROUP BY g.dst)"
+            f"{prefix}r{k} AS (SELECT {g}.dst AS title, {offset} + {damping} * sum({carried} * {g}.weight / {g}.deg)"
+            f" AS rank FROM {g} {join} {prefix}r{k - 1} r ON {g}.src = r.title GROUP BY {g}.dst)"
         )
     return ",\n".join(parts)
 
 
-def _rank_latest_sql(n: int) -> str:
-    edges = "SELECT src, dst, count(*) AS weight FROM edges GROUP BY src, dst"
-    return _with(_PARSED, _LATEST, rounds_sql(edges, n, hold=True)) + f"SELECT title, rank FROM r{n}"
-
-
-def _rank_as_of_sql(cutoff: str, n: int) -> str:
-    snap = f"""
-snap AS (
+def _snapshot_before(name: str, cutoff: str) -> str:
+    return f"""
+{name} AS (
   SELECT title, links FROM (
     SELECT *, row_number() OVER (PARTITION BY title
       ORDER BY rev_id DESC, ts_text DESC NULLS LAST, links DESC) AS rn
-    FROM revs_dated WHERE rev_date < DATE '{cutoff}') WHERE rn = 1),
-simple AS (
-  SELECT DISTINCT src, dst FROM (SELECT title AS src, unnest(links) AS dst FROM snap) WHERE src <> dst)
+    FROM revs_dated WHERE rev_date < DATE '{cutoff}') WHERE rn = 1)
 """
-    return _with(_PARSED, snap, rounds_sql("SELECT src, dst, 1 AS weight FROM simple", n, hold=False)) + (
-        f"SELECT title, rank FROM r{n}"
+
+
+def _simple_edges(snap: str) -> str:
+    return f"SELECT DISTINCT src, dst, 1 AS weight FROM (SELECT title AS src, unnest(links) AS dst FROM {snap}) WHERE src <> dst"
+
+
+def _weighted_edges(snap: str) -> str:
+    return (
+        f"SELECT src, dst, count(*) AS weight FROM (SELECT title AS src, unnest(links) AS dst FROM {snap}) "
+        "WHERE src <> dst GROUP BY src, dst"
     )
 
 
-RANK_AS_OF = _rank_as_of_sql("2008-01-01", 10)
+def _as_of_ctes(cutoff: str, n: int, prefix: str) -> list[str]:
+    snap = f"{prefix}snap"
+    return [_snapshot_before(snap, cutoff), rounds_sql(_simple_edges(snap), n, hold=False, prefix=prefix)]
+
+
+RANK_AS_OF = _with(_PARSED, *_as_of_ctes("2008-01-01", 10, "a_")) + "SELECT title, rank FROM a_r10"
+
+RANK_LATEST = _with(_PARSED, _LATEST, rounds_sql(_weighted_edges("latest"), 10, hold=True)) + "SELECT title, rank FROM r10"
+
+_MONTHS = [f"{y}-{m:02d}-01" for y, m in [(2007, i) for i in range(1, 13)] + [(2008, 1)]]
+
+RANKS_AT_MONTHLY_CUTOFFS = _with(_PARSED, *[c for i, d in enumerate(_MONTHS) for c in _as_of_ctes(d, 10, f"m{i}_")]) + (
+    "\nUNION ALL\n".join(f"SELECT DATE '{d}' AS cutoff, title, rank FROM m{i}_r10" for i, d in enumerate(_MONTHS))
+)
+
+RANK_CHANGE_BETWEEN_DATES = _with(_PARSED, *_as_of_ctes("2007-01-01", 10, "a_"), *_as_of_ctes("2008-01-01", 10, "b_")) + """
+SELECT coalesce(a.title, b.title) AS title, a.rank AS rank_a, b.rank AS rank_b, b.rank - a.rank AS delta
+FROM a_r10 a FULL OUTER JOIN b_r10 b ON a.title = b.title
+"""
+
+TOP_K_PAGES = _with(_PARSED, *_as_of_ctes("2008-01-01", 10, "a_")) + """
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, title) AS BIGINT) AS pos, title, rank
+FROM a_r10 ORDER BY rank DESC, title LIMIT 100
+"""
+
+POLICY_COMPARISON = _with(
+    _PARSED,
+    _LATEST,
+    rounds_sql(_simple_edges("latest"), 10, hold=False, prefix="d_"),
+    rounds_sql(_weighted_edges("latest"), 10, hold=True, prefix="h_"),
+) + """
+SELECT coalesce(d.title, h.title) AS title, d.rank AS rank_drop, h.rank AS rank_hold, h.rank - d.rank AS diff
+FROM d_r10 d FULL OUTER JOIN h_r10 h ON d.title = h.title
+"""
+
+RANK_FROM_LINK_LISTS = _LINK_LINES + ", best AS (SELECT title, links FROM (" + """
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY rev_id DESC, line_no DESC) AS rn
+  FROM judged WHERE reason IS NULL) WHERE rn = 1),
+""" + rounds_sql(_weighted_edges("best"), 10, hold=True) + "\nSELECT title, rank FROM r10"
 
-RANK_LATEST = _rank_latest_sql(10)
+RANK_WITH_FEED = UPSERT_FEED_INTO_SNAPSHOT.replace(
+    "SELECT title, rev_id, ts_text, rev_date, links, source FROM (", ", merged AS (SELECT title, links FROM (", 1
+).rstrip().removesuffix("WHERE rn = 1") + "WHERE rn = 1),\n" + rounds_sql(
+    _weighted_edges("merged"), 10, hold=True
+) + "\nSELECT title, rank FROM r10"
 
-RANK_HISTORY_LAST = _with(
-    rounds_sql(f"SELECT DISTINCT src, dst, 1 AS weight FROM ({_CLEAN_EDGES})", 10, hold=False)
-) + "SELECT title, rank FROM r10"
+_EDGE_BAG = f"SELECT src, dst, count(*) AS weight FROM ({_CLEAN_EDGES}) GROUP BY src, dst"
+_EDGE_SET = f"SELECT DISTINCT src, dst, 1 AS weight FROM ({_CLEAN_EDGES})"
+
+RANK_HISTORY = _with(rounds_sql(_EDGE_SET, 10, hold=False)) + "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS iteration, title, rank FROM r{k}" for k in range(1, 11)
+)
+
+ITERATION_STATS = _with(rounds_sql(_EDGE_BAG, 10, hold=True)) + "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS iteration, CAST(count(*) AS BIGINT) AS n_ranked, "
+    "CAST(coalesce((SELECT sum(weight) FROM g), 0) AS BIGINT) AS n_contributions, "
+    f"CAST(count(*) FILTER (WHERE title NOT IN (SELECT src FROM g)) AS BIGINT) AS n_sinks FROM r{k}"
+    for k in range(1, 11)
+)
+
+RANK_MASS_BY_ROUND = _with(rounds_sql(_EDGE_SET, 10, hold=False)) + "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS iteration, CAST(count(*) AS BIGINT) AS n_ranked, sum(rank) AS total_rank, "
+    f"max(rank) AS max_rank FROM r{k} HAVING count(*) > 0"
+    for k in range(0, 11)
+)
+
+_RUN_GRAPH = """
+pick AS (SELECT * FROM rank_runs WHERE last_complete IS NOT NULL ORDER BY run_id LIMIT 1),
+cand AS (
+  SELECT r.* FROM revs_any r, pick p
+  WHERE p.cutoff IS NULL OR (r.rev_date IS NOT NULL AND r.rev_date < p.cutoff)),
+rsnap AS (
+  SELECT title, links FROM (
+    SELECT *, row_number() OVER (PARTITION BY title
+      ORDER BY rev_id DESC, ts_text DESC NULLS LAST, links DESC) AS rn FROM cand) WHERE rn = 1),
+rment AS (SELECT src, dst FROM (SELECT title AS src, unnest(links) AS dst FROM rsnap) WHERE src <> dst),
+redges AS (
+  SELECT src, dst FROM rment WHERE NOT (SELECT distinct_links FROM pick)
+  UNION ALL
+  SELECT DISTINCT src, dst FROM rment WHERE (SELECT distinct_links FROM pick)),
+il AS (SELECT dst, src, count(*) OVER (PARTITION BY src) AS deg FROM redges),
+state AS (
+  SELECT DISTINCT c.title, c.rank FROM rank_checkpoints c JOIN pick p
+  ON c.run_id = p.run_id AND c.iteration = p.last_complete)
+"""
+
+CONTRIBUTIONS_DROP = _with(_PARSED, _RUN_GRAPH) + """
+SELECT il.src, il.dst, s.rank / il.deg AS contrib FROM il JOIN state s ON il.src = s.title
+"""
+
+CONTRIBUTIONS_HOLD = _with(_PARSED, _RUN_GRAPH) + """
+SELECT il.src, il.dst, coalesce(s.rank, 1.0e0) / il.deg AS contrib FROM il LEFT JOIN state s ON il.src = s.title
+"""
+
+DAMPED_RANKS = _with(_PARSED, _RUN_GRAPH) + """
+, c AS (
+  SELECT il.dst, CASE WHEN s.rank IS NOT NULL THEN s.rank / il.deg
+                      WHEN (SELECT unranked FROM pick) = 'hold' THEN 1.0e0 / il.deg END AS contrib
+  FROM il LEFT JOIN state s ON il.src = s.title)
+SELECT dst AS title, (SELECT "offset" FROM pick) + (SELECT damping FROM pick) * sum(contrib) AS rank
+FROM c GROUP BY dst HAVING sum(contrib) IS NOT NULL
+"""

@@ -29,13 +29,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
-    if not _exists(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r["value"] for r in rows)
-
-
 def ingest_dump(
     records: DataFrame,
     revisions_path: str,

@@ -147,17 +147,21 @@ def link_list_rejects_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_link_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    snap = _latest(spark, sf_dir)
+    """Write the latest snapshot as link-list text and return the lines read back."""
     path = fresh_path(spark, "link-lists")
-    ll.link_list_line(snap).write.parquet(path)
-    return spark.read.parquet(path)
+    ll.write_link_lists(_latest(spark, sf_dir), path)
+    line = F.col("value")
+    return spark.read.text(path).select(F.substring_index(line, "\t", 1).alias("title"), line.alias("line"))
 
 
 def export_alpha_shards_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    snap = _latest(spark, sf_dir)
+    """Write one text folder per alphabetical shard and return the lines read back."""
     path = fresh_path(spark, "alpha-shards")
-    ll.alpha_shards(snap, SHARDS).write.partitionBy("shard").parquet(path)
-    return spark.read.parquet(path).select("shard", "title", "line")
+    ll.write_alpha_shards(_latest(spark, sf_dir), path, SHARDS)
+    line = F.col("value")
+    return spark.read.text(path).select(
+        F.col("shard").cast("int").alias("shard"), F.substring_index(line, "\t", 1).alias("title"), line.alias("line")
+    )
 
 
 def rank_from_link_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,6 +49,8 @@ def close_rows(left, right, key_len: int, tol: float = 1e-9) -> list[str]:
     problems += [f"only in duckdb: {k}" for k in b.keys() - a.keys()]
     for k in a.keys() & b.keys():
         for x, y in zip(a[k], b[k]):
+            if x is None and y is None:
+                continue
             if isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None or abs(x - y) > tol * max(1.0, abs(y)):
                     problems.append(f"{k}: {x} != {y}")

@@ -49,11 +49,24 @@ EXACT = [
     "append_feed_revisions",
     "upsert_feed_into_snapshot",
     "late_feed_revisions",
+    "iteration_stats",
+    "contributions_drop",
+    "contributions_hold",
 ]
 
+# Iterated rankings, keyed by their leading columns, compared within a tolerance.
 RANKED = {
     "rank_as_of": 1,
     "rank_latest": 1,
+    "rank_history": 2,
+    "rank_mass_by_round": 1,
+    "ranks_at_monthly_cutoffs": 2,
+    "rank_change_between_dates": 1,
+    "top_k_pages": 1,
+    "policy_comparison": 1,
+    "rank_from_link_lists": 1,
+    "rank_with_feed": 1,
+    "damped_ranks": 1,
 }
 
 SCALES = ["sf0.01", "odd"]
@@ -83,11 +96,3 @@ def test_ranked(spark, data_root, name, scale):
     assert df.columns == cols
     assert close_rows(df.collect(), expected, RANKED[name]) == []
 
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_rank_history_last_round(spark, data_root, scale):
-    folder = data_root / scale
-    hist = jobs.rank_history_job(spark, str(folder))
-    last = hist.where("iteration = 10").select("title", "rank").collect()
-    _, expected = duckdb_rows(folder, duckdb_sql.RANK_HISTORY_LAST)
-    assert close_rows(last, expected, 1) == []
