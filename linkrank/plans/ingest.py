@@ -20,13 +20,20 @@ from linkrank.operators.feed import feed_revisions, upsert_snapshot
 from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
 from linkrank.operators.stats import ingest_stats
 from linkrank.plans.pipelines import snapshot
+from linkrank.sources.folders import numbered_folders, path_exists
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
+
+
+# The incremental revisions table, partitioned by landing day; read with its
+# schema so that a table holding only empty appends reads as empty.
+STORED_SCHEMA = (
+    "dump_file string, byte_offset bigint, title string, rev_id bigint, ts_text string, rev_date date, "
+    "links array<string>, landed_at timestamp, landed_day date"
+)
+STORED_KEY_SCHEMA = "dump_file string, byte_offset bigint, landed_day date"
 
 
 def ingest_dump(
@@ -68,24 +75,28 @@ def ingest_new_dump_files(
     rows = parse_revisions(new, require_date=False, keep=["landed_at"]).withColumn("landed_day", day)
     rejects = rejected_records(new, require_date=False)
     if _exists(spark, revisions_path):
-        stored = spark.read.parquet(revisions_path)
+        stored = spark.read.schema(STORED_KEY_SCHEMA).parquet(revisions_path)
         if since is not None:
             first_day = (since.date() if isinstance(since, dt.datetime) else since) - dt.timedelta(days=1)
             stored = stored.where(F.col("landed_day") >= F.lit(first_day))
         rows = rows.join(stored.select("dump_file", "byte_offset"), ["dump_file", "byte_offset"], "left_anti")
     if _exists(spark, quarantine_path):
         rejects = rejects.join(
-            spark.read.parquet(quarantine_path).select("dump_file", "byte_offset"), ["dump_file", "byte_offset"], "left_anti"
+            spark.read.schema("dump_file string, byte_offset bigint").parquet(quarantine_path),
+            ["dump_file", "byte_offset"],
+            "left_anti",
         )
-    rows.write.mode("append").partitionBy("landed_day").parquet(revisions_path)
-    rejects.write.mode("append").parquet(quarantine_path)
+    rows.select(*REVISION_COLUMNS, "landed_at", "landed_day").write.mode("append").partitionBy("landed_day").parquet(
+        revisions_path
+    )
+    rejects.select("dump_file", "byte_offset", "value", "reason").write.mode("append").parquet(quarantine_path)
     top = new.agg(F.max("landed_at").alias("m")).collect()[0]["m"]
     if top is not None:
         token = json.dumps({"landed_at": top.isoformat()})
         spark.createDataFrame([(token,)], "value string").coalesce(1).write.text(
             f"{progress_path}/run-{uuid.uuid4().hex[:12]}"
         )
-    table = spark.read.parquet(revisions_path)
+    table = spark.read.schema(STORED_SCHEMA).parquet(revisions_path)
     if since is not None:
         table = table.where(F.col("landed_at") > F.lit(since))
     return table.select(*REVISION_COLUMNS)
@@ -99,6 +110,9 @@ def last_landed(spark: SparkSession, progress_path: str) -> dt.datetime | None:
     return vals[0]["m"]
 
 
+FEED_REVISION_COLUMNS = ["feed_seq", "title", "rev_id", "ts_text", "rev_date", "links", "received_at"]
+
+
 def append_feed_revisions(feed: DataFrame, table_path: str) -> DataFrame:
     """Append each (title, rev_id) once, from its first delivery; returns the table."""
     spark = feed.sparkSession
@@ -106,15 +120,14 @@ def append_feed_revisions(feed: DataFrame, table_path: str) -> DataFrame:
     if _exists(spark, table_path):
         stored = spark.read.parquet(table_path).select("title", "rev_id")
         rows = rows.join(stored, ["title", "rev_id"], "left_anti")
-    rows.write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
+    rows.select(*FEED_REVISION_COLUMNS).write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path).select(*FEED_REVISION_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
-    if not _exists(spark, path):
-        return None
-    versions = spark.read.parquet(path).select("version").distinct().agg(F.max("version")).collect()[0][0]
-    return versions
+    """The highest ``version=<n>`` folder, from a listing (no data is read)."""
+    versions = numbered_folders(spark, path, "version")
+    return versions[-1] if versions else None
 
 
 def upsert_feed_into_snapshot(records: DataFrame, feed: DataFrame, snapshot_path: str) -> DataFrame:

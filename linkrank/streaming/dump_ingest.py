@@ -15,15 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
-from linkrank.streaming.sinks import path_exists, with_trigger
+from linkrank.sources.folders import path_exists
+from linkrank.streaming.sinks import with_trigger
 
 KEY = ["dump_file", "byte_offset"]
+# Stored tables are read with their schema, so a table whose batches were all empty reads as empty.
+REVISIONS_SCHEMA = (
+    "title string, rev_id bigint, ts_text string, rev_date date, links array<string>, byte_offset bigint, dump_file string"
+)
+KEY_SCHEMA = "byte_offset bigint, dump_file string"
 
 
 def _new_rows(spark: SparkSession, rows: DataFrame, path: str, files: DataFrame) -> DataFrame:
     if not path_exists(spark, path):
         return rows
-    stored = spark.read.parquet(path).join(files, "dump_file", "left_semi").select(*KEY)
+    stored = spark.read.schema(KEY_SCHEMA).parquet(path).join(files, "dump_file", "left_semi").select(*KEY)
     return rows.join(stored, KEY, "left_anti")
 
 
@@ -59,4 +65,6 @@ def ingest_dump_stream(
 
 def read_revisions(spark: SparkSession, revisions_path: str) -> DataFrame:
     """The revisions table written by :func:`ingest_dump_stream`."""
-    return spark.read.parquet(revisions_path).select(*REVISION_COLUMNS)
+    if not path_exists(spark, revisions_path):
+        return spark.createDataFrame([], REVISIONS_SCHEMA).select(*REVISION_COLUMNS)
+    return spark.read.schema(REVISIONS_SCHEMA).parquet(revisions_path).select(*REVISION_COLUMNS)

@@ -19,7 +19,8 @@ from linkrank.operators.feed import upsert_snapshot
 from linkrank.operators.graph import explode_links
 from linkrank.operators.rank import pagerank
 from linkrank.plans.pipelines import snapshot
-from linkrank.streaming.sinks import numbered_folders, path_exists, with_trigger
+from linkrank.sources.folders import numbered_folders, path_exists
+from linkrank.streaming.sinks import with_trigger
 
 FEED_COLUMNS = ["title", "rev_id", "ts_text", "links"]
 
