@@ -181,6 +181,38 @@ def latest_revisions(
     )
 
 
+# Bucket of revisions dated after every cutoff; later than any real day.
+AFTER_ALL = dt.date(9999, 12, 31)
+
+
+def latest_per_cutoff(revisions: DataFrame, specs: list[tuple], key: str, key_type: str = "string") -> DataFrame:
+    """The latest revision per title for many snapshots at once: (key, title, ...).
+
+    ``specs`` lists (key value, cutoff day or None).  A snapshot with a
+    cutoff sees revisions dated before it; one without sees every revision.
+    Because the pick is a maximum, revisions are first reduced per title
+    within each interval between consecutive cutoff days (the interval is
+    named by the first cutoff after the revision's day), and only those
+    interval maxima are copied to every snapshot whose cutoff lies at or
+    after the interval.  So no revision, and no link list, is copied once
+    per snapshot before the reduction.
+    """
+    days = sorted({to_cutoff(c) for _, c in specs if c is not None})
+    later = F.filter(F.array(*[F.lit(d) for d in days]), lambda c: F.col("rev_date") < c) if days else None
+    bucket = F.coalesce(F.array_min(later), F.lit(AFTER_ALL)) if days else F.lit(AFTER_ALL)
+    bucketed = revisions.withColumn("_bucket", F.when(F.col("rev_date").isNotNull(), bucket))
+    per_bucket = latest_revisions(bucketed, keys=["_bucket"])
+    members = F.array(
+        *[
+            F.struct(F.lit(k).cast(key_type).alias("k"), F.lit(None if c is None else to_cutoff(c)).cast("date").alias("c"))
+            for k, c in specs
+        ]
+    )
+    belongs = F.filter(members, lambda m: m["c"].isNull() | (F.col("_bucket") <= m["c"]))
+    tagged = per_bucket.select("*", F.explode(F.transform(belongs, lambda m: m["k"])).alias(key)).drop("_bucket")
+    return latest_revisions(tagged, keys=[key])
+
+
 def normalize_timestamps(df: DataFrame, col: str = "ts_text") -> DataFrame:
     """Add epoch_ms and ts_utc for a column of ISO 8601 text with Z or ±hh:mm.
 

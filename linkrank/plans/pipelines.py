@@ -25,6 +25,7 @@ from linkrank.operators.graph import explode_links
 from linkrank.operators.ordering import order_ranks, rank_order
 from linkrank.operators.rank import RoundRule, iterate_ranks, pagerank, rank_graph
 from linkrank.operators.revisions import (
+    latest_per_cutoff,
     latest_revisions,
     parse_revisions,
     rejected_records,
@@ -132,15 +133,12 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
 def ranks_at_cutoffs(records: DataFrame, cutoffs: list[dt.date], iterations: int = 10) -> DataFrame:
     """rank_as_of for several cutoff days at once: (cutoff, title, rank).
 
-    Each dated revision is tagged with every cutoff after its day (a
-    narrow explode over the short cutoff list, no join), the snapshots are
-    picked per (cutoff, title) and all graphs iterate in one keyed loop.
+    The snapshots of all days come from one pass over the revisions (see
+    :func:`latest_per_cutoff`) and all graphs iterate in one keyed loop.
     """
     days = sorted({to_cutoff(c) for c in cutoffs})
     revs = parse_revisions(records, require_date=True, dedupe=False)
-    later = F.filter(F.array(*[F.lit(d) for d in days]), lambda c: F.col("rev_date") < c)
-    tagged = revs.select("*", F.explode(later).alias("cutoff"))
-    snaps = latest_revisions(tagged, keys=["cutoff"])
+    snaps = latest_per_cutoff(revs, [(d, d) for d in days], "cutoff", "date")
     edges = snaps.select("cutoff", F.col("title").alias("src"), F.explode("links").alias("dst"))
     graph = rank_graph(edges, distinct=True, keys=["cutoff"])
     run = iterate_ranks(graph, iterations, "drop", keys=["cutoff"])
@@ -192,8 +190,7 @@ def link_diff_between_dates(records: DataFrame, a: dt.date | str, b: dt.date | s
     if not day_a < day_b:
         raise ValueError("cutoffs must satisfy a < b")
     revs = parse_revisions(records, require_date=True, dedupe=False)
-    later = F.filter(F.array(F.lit(day_a), F.lit(day_b)), lambda c: F.col("rev_date") < c)
-    snaps = latest_revisions(revs.select("*", F.explode(later).alias("cutoff")), keys=["cutoff"])
+    snaps = latest_per_cutoff(revs, [(day_a, day_a), (day_b, day_b)], "cutoff", "date")
     edges = (
         snaps.select("cutoff", F.col("title").alias("src"), F.explode("links").alias("dst"))
         .where(F.col("src") != F.col("dst"))

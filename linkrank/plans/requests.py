@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import in_links
 from linkrank.operators.rank import RoundRule, contributions_drop, contributions_hold, damped_ranks, iterate_ranks, rank_graph
-from linkrank.operators.revisions import latest_revisions, parse_revisions
+from linkrank.operators.revisions import latest_per_cutoff, parse_revisions
 
 RUN_PARAMS = ["run_id", "unranked", "damping", "offset"]
 # Upper bound on requests planned in one loop; the request table is a control table.
@@ -33,20 +33,12 @@ def run_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
     """(run_id, title, rev_id, ts_text, rev_date, links) per request's graph.
 
     A run without cutoff sees every accepted revision, dates or not; a run
-    with one sees dated revisions written before it.  Each revision is
-    tagged with the runs it belongs to by a narrow explode over the short
-    request list, then one aggregation picks every run's snapshot.
+    with one sees dated revisions written before it.  All snapshots come
+    from one pass (see :func:`latest_per_cutoff`).
     """
-    specs = F.array(
-        *[
-            F.struct(F.lit(r["run_id"]).alias("run_id"), F.lit(r["cutoff"]).cast("date").alias("cutoff"))
-            for r in request_rows(runs.select("run_id", "cutoff"))
-        ]
-    )
+    specs = [(r["run_id"], r["cutoff"]) for r in request_rows(runs.select("run_id", "cutoff"))]
     revs = parse_revisions(records, require_date=False, dedupe=False)
-    belongs = F.filter(specs, lambda s: s["cutoff"].isNull() | (F.col("rev_date") < s["cutoff"]))
-    tagged = revs.select("*", F.explode(belongs).alias("_run")).withColumn("run_id", F.col("_run.run_id"))
-    return latest_revisions(tagged, keys=["run_id"])
+    return latest_per_cutoff(revs, specs, "run_id")
 
 
 def run_edges(records: DataFrame, runs: DataFrame) -> DataFrame:
