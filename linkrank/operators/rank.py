@@ -163,7 +163,10 @@ def rank_round(
     keys = list(keys)
     if params is not None and not rule.constant():
         graph = with_params(graph, params, keys)
-    r = ranks.select(*keys, F.col("title").alias("src"), F.col("rank").alias("_rank"))
+    # The ranks grow with the graph, so they are hashed per partition rather
+    # than broadcast; the graph is already partitioned by (keys, src), so
+    # only the ranks move and the graph is neither shuffled nor sorted.
+    r = ranks.select(*keys, F.col("title").alias("src"), F.col("rank").alias("_rank")).hint("shuffle_hash")
     how = "inner" if rule.constant() and rule.unranked == "drop" else "left"
     joined = graph.join(r, [*keys, "src"], how)
     carried = F.when(F.col("_rank").isNotNull(), F.col("_rank")).when(rule.hold(), F.lit(1.0))
