@@ -97,7 +97,9 @@ def rank_graph(
         weight = F.col("_mentions")
     pairs = pairs.select(*keys, "src", "dst", weight.alias("weight"))
     degree = pairs.groupBy(*keys, "src").agg(F.sum("weight").alias("out_degree"))
-    return pairs.join(degree, [*keys, "src"]).select(*keys, "src", "dst", "weight", "out_degree")
+    # Both sides are partitioned by (keys, src); hashing the one-row-per-source
+    # degrees avoids sorting the edges.
+    return pairs.join(degree.hint("shuffle_hash"), [*keys, "src"]).select(*keys, "src", "dst", "weight", "out_degree")
 
 
 def starting_ranks(graph: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
