@@ -82,7 +82,7 @@ def _keep_if(parsed: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
 
     A filter on the parsed fields would be pushed below the projection that
     computes them, and Catalyst would then evaluate the record split and the
-    tokenisation once per reference.  Emitting the kept row from a generator
+    tokenisation once per use.  Emitting the kept row from a generator
     (``inline`` of a one-row array, or of nothing) keeps every expression
     evaluated once per record.
     """

@@ -110,7 +110,7 @@ def test_golden_iteration_stats_hold(spark):
     assert rows == {(6, 11, 2)}
 
 
-def reference_ranks(edges, rounds, hold, distinct, damping=0.85, offset=0.15):
+def plain_loop_ranks(edges, rounds, hold, distinct, damping=0.85, offset=0.15):
     """A plain-Python run of the recurrence, for comparison."""
     kept = [(u, v) for u, v in edges if u is not None and v is not None and u != v]
     weight = Counter(set(kept)) if distinct else Counter(kept)
@@ -143,7 +143,7 @@ edge_lists = st.lists(st.tuples(titles, titles), max_size=14)
 def test_random_graphs_match_a_plain_loop(spark, edges, hold, distinct, rounds):
     policy = "hold" if hold else "drop"
     got = as_map(pagerank(edges_df(spark, edges), rounds, policy, distinct=distinct, save_every=2))
-    want = reference_ranks(edges, rounds, hold, distinct)[-1]
+    want = plain_loop_ranks(edges, rounds, hold, distinct)[-1]
     assert _close(got, want)
     if rounds >= 1:
         assert all(r > 0.15 for r in got.values())
@@ -154,7 +154,7 @@ def test_random_graphs_match_a_plain_loop(spark, edges, hold, distinct, rounds):
 def test_rank_mass_matches_history(spark, edges):
     df = edges_df(spark, edges)
     mass = {r.iteration: (r.n_ranked, r.total_rank) for r in rank_mass_by_round(df, 3, "drop").collect()}
-    hist = reference_ranks(edges, 3, False, True)
+    hist = plain_loop_ranks(edges, 3, False, True)
     want = {k: (len(h), sum(h.values())) for k, h in enumerate(hist) if h}
     assert mass.keys() == want.keys()
     assert all(mass[k][0] == want[k][0] and abs(mass[k][1] - want[k][1]) < 1e-9 for k in want)
@@ -162,7 +162,7 @@ def test_rank_mass_matches_history(spark, edges):
 
 def test_partition_count_does_not_change_ranks(spark):
     edges = [(f"p{i}", f"p{(i * 7 + 3) % 23}") for i in range(40)] + [(f"p{i}", "hub") for i in range(0, 40, 3)]
-    want = reference_ranks(edges, 6, True, False)[-1]
+    want = plain_loop_ranks(edges, 6, True, False)[-1]
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         for n in ("1", "7"):
