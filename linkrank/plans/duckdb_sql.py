@@ -507,3 +507,24 @@ DAMPED_RANKS = _with(_PARSED, _RUN_GRAPH) + """
 SELECT dst AS title, (SELECT "offset" FROM pick) + (SELECT damping FROM pick) * sum(contrib) AS rank
 FROM c GROUP BY dst HAVING sum(contrib) IS NOT NULL
 """
+
+TOP_PAGES_PER_SHARD = _with(_PARSED, _LATEST, rounds_sql(_weighted_edges("latest"), 10, hold=True)) + """
+, sharded AS (
+  SELECT CAST(CASE WHEN regexp_full_match(lower(substr(title, 1, 1)), '[a-z]')
+              THEN floor(8 * (ascii(lower(substr(title, 1, 1))) - 97) / 25) ELSE 9 END AS INTEGER) AS shard,
+         title, rank FROM r10)
+SELECT shard, pos, title, rank FROM (
+  SELECT shard, CAST(row_number() OVER (PARTITION BY shard ORDER BY rank DESC, title) AS BIGINT) AS pos, title, rank
+  FROM sharded) WHERE pos <= 10
+"""
+
+# Exact figures that the estimating reports are checked against.
+EXACT_DISTINCT_TARGETS = _with(_PARSED) + """
+SELECT CAST(date_trunc('month', rev_date) AS DATE) AS month, CAST(count(DISTINCT dst) AS BIGINT) AS n_targets
+FROM (SELECT rev_date, unnest(CASE WHEN len(links) = 0 THEN [NULL::VARCHAR] ELSE links END) AS dst FROM revs_dated)
+GROUP BY 1
+"""
+
+EXACT_MENTIONS = _with(_PARSED) + """
+SELECT dst AS title, CAST(count(*) AS BIGINT) AS n_mentions FROM (SELECT unnest(links) AS dst FROM revs_any) GROUP BY dst
+"""

@@ -67,6 +67,7 @@ RANKED = {
     "rank_from_link_lists": 1,
     "rank_with_feed": 1,
     "damped_ranks": 1,
+    "top_pages_per_shard": 2,
 }
 
 SCALES = ["sf0.01", "odd"]
