@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.dates import epoch_millis
+from linkrank.sources.folders import complete_outputs, write_once
 from linkrank.streaming.sinks import with_trigger
 
 LATENESS = "3 days"
@@ -41,7 +42,7 @@ def daily_counts_stream(
         out = batch.select(
             F.to_date(F.col("window.start")).alias("day"), "n_revisions", F.col("n_titles").cast("bigint")
         )
-        out.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        write_once(out, counts_path, "batch", batch_id)
 
     writer = per_day.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint_path
@@ -51,6 +52,15 @@ def daily_counts_stream(
 
 def read_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """day, n_revisions, n_titles: each day's row from the latest batch that updated it."""
-    rows = spark.read.schema("day date, n_revisions long, n_titles long, batch long").parquet(counts_path)
+    found = complete_outputs(spark, counts_path, "batch")
+    if not found:
+        return spark.createDataFrame([], "day date, n_revisions bigint, n_titles bigint")
+    parts = [
+        spark.read.schema("day date, n_revisions long, n_titles long").parquet(f).withColumn("batch", F.lit(n))
+        for n, f in found.items()
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
     newest = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("batch")))
     return rows.withColumn("_n", newest).where(F.col("_n") == 1).select("day", "n_revisions", "n_titles")

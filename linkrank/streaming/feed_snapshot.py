@@ -4,7 +4,8 @@ The per-title pick is a streaming ``max`` over (rev_id, ts_text, links),
 so a late row with a higher id still wins and repeated deliveries change
 nothing.  The state store holds one row per title; in update mode each
 micro-batch emits only the titles it changed, which are written to a
-folder named after the batch id (rewritten on replay).  The current table
+folder named after the batch id (a replayed batch that already finished
+is not written again).  The current table
 is the greatest row per title over those folders.
 """
 
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.sources.folders import complete_outputs, write_once
 from linkrank.streaming.sinks import with_trigger
 
 SNAPSHOT_COLUMNS = ["title", "rev_id", "ts_text", "links"]
+SNAPSHOT_SCHEMA = "title string, rev_id bigint, ts_text string, links array<string>"
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def latest_feed_stream(
     """Start maintaining the per-title latest revision of a streaming feed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshot_path}/batch={batch_id}")
+        write_once(batch, snapshot_path, "batch", batch_id)
 
     writer = (
         _latest(feed.select(*SNAPSHOT_COLUMNS))
@@ -44,4 +47,7 @@ def latest_feed_stream(
 
 def read_feed_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The current snapshot: one row per title from the updates written so far."""
-    return _latest(spark.read.parquet(snapshot_path).select(*SNAPSHOT_COLUMNS))
+    folders = list(complete_outputs(spark, snapshot_path, "batch").values())
+    if not folders:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return _latest(spark.read.schema(SNAPSHOT_SCHEMA).parquet(*folders))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from linkrank.sources.folders import complete_outputs, write_once
 from linkrank.streaming.sinks import with_trigger
 
 # Ship this module's code with the stateful function so executors need no installed copy.
@@ -70,7 +71,7 @@ def in_degree_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+        write_once(batch, changes_path, "batch", batch_id)
 
     writer = changes.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", checkpoint_path
@@ -80,7 +81,10 @@ def in_degree_stream(
 
 def read_in_degrees(spark: SparkSession, changes_path: str) -> DataFrame:
     """title, n_sources: the pages linked from at least one latest revision."""
-    sums = spark.read.schema(CHANGE_SCHEMA + ", batch long").parquet(changes_path).groupBy("dst").agg(
+    folders = list(complete_outputs(spark, changes_path, "batch").values())
+    if not folders:
+        return spark.createDataFrame([], "title string, n_sources bigint")
+    sums = spark.read.schema(CHANGE_SCHEMA).parquet(*folders).groupBy("dst").agg(
         F.sum("delta").cast("bigint").alias("n_sources")
     )
     return sums.where(F.col("n_sources") > 0).select(F.col("dst").alias("title"), "n_sources")

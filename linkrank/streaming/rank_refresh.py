@@ -2,7 +2,7 @@
 
 The dump's own snapshot is computed once and stored as the base.  Each
 micro-batch appends its feed rows to a feed log (a folder per batch id,
-rewritten on replay), merges base and log by the highest rev_id per title
+written once even if the batch is replayed), merges base and log by the highest rev_id per title
 and re-runs the ranking ('hold', repeated links as weight) into a new
 ranks version named after the batch.  Ranking is a whole-graph job, so
 on a large graph the trigger interval sets how often it is paid; the last
@@ -19,10 +19,11 @@ from linkrank.operators.feed import upsert_snapshot
 from linkrank.operators.graph import explode_links
 from linkrank.operators.rank import pagerank
 from linkrank.plans.pipelines import snapshot
-from linkrank.sources.folders import numbered_folders, path_exists
+from linkrank.sources.folders import complete_attempt, complete_outputs, path_exists, write_once
 from linkrank.streaming.sinks import with_trigger
 
 FEED_COLUMNS = ["title", "rev_id", "ts_text", "links"]
+FEED_SCHEMA = "title string, rev_id bigint, ts_text string, links array<string>"
 
 
 def write_base_snapshot(records: DataFrame, base_path: str) -> None:
@@ -32,11 +33,14 @@ def write_base_snapshot(records: DataFrame, base_path: str) -> None:
 
 
 def refresh_ranks(spark: SparkSession, base_path: str, feed_log: str, ranks_path: str, version: int, iterations: int) -> None:
+    if complete_attempt(spark, ranks_path, "version", version) is not None:
+        return
     base = spark.read.parquet(base_path)
-    fed = spark.read.parquet(feed_log).select(*FEED_COLUMNS)
+    logs = list(complete_outputs(spark, feed_log, "batch").values())
+    fed = spark.read.schema(FEED_SCHEMA).parquet(*logs).select(*FEED_COLUMNS)
     merged = upsert_snapshot(base, fed)
     ranks = pagerank(explode_links(merged), iterations, "hold", distinct=False)
-    ranks.write.mode("overwrite").parquet(f"{ranks_path}/version={version}")
+    write_once(ranks, ranks_path, "version", version)
 
 
 def rank_refresh_stream(
@@ -52,7 +56,7 @@ def rank_refresh_stream(
     write_base_snapshot(records, base_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{feed_log}/batch={batch_id}")
+        write_once(batch.select(*FEED_COLUMNS), feed_log, "batch", batch_id)
         refresh_ranks(batch.sparkSession, base_path, feed_log, ranks_path, batch_id, iterations)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path).queryName(
@@ -63,7 +67,7 @@ def rank_refresh_stream(
 
 def read_current_ranks(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest ranks version: title, rank (empty before the first batch)."""
-    versions = numbered_folders(spark, f"{out_path}/ranks", "version")
+    versions = complete_outputs(spark, f"{out_path}/ranks", "version")
     if not versions:
         return spark.createDataFrame([], "title string, rank double")
-    return spark.read.parquet(f"{out_path}/ranks/version={versions[-1]}").select("title", F.col("rank"))
+    return spark.read.parquet(versions[max(versions)]).select("title", F.col("rank"))
