@@ -91,7 +91,8 @@ def rank_latest(
     if link_list_path:
         write_link_lists(snap, link_list_path)
     graph = rank_graph(explode_links(snap), distinct=False)
-    run = iterate_ranks(graph, iterations, "hold", save_every=1, state_dir=rounds_dir)
+    # Every round is kept only when the caller asks for the rounds.
+    run = iterate_ranks(graph, iterations, "hold", save_every=1 if rounds_dir else 5, state_dir=rounds_dir)
     ranks = run.state(records.sparkSession)
     if output_path:
         write_ranks(ranks, output_path, "\t", rank_order("title"))
