@@ -399,3 +399,34 @@ def rank_mass_by_round(edges: DataFrame, iterations: int, unranked: str, distinc
         F.sum("rank").alias("total_rank"),
         F.max("rank").alias("max_rank"),
     )
+
+
+def rank_convergence(
+    edges: DataFrame, iterations: int, unranked: str, distinct: bool | None = None, tolerance: float = 1e-6
+) -> DataFrame:
+    """Per round 1..n: how far the ranks moved since the round before.
+
+    Columns: iteration, n_ranked (titles ranked after the round), n_changed
+    (titles whose rank moved by more than ``tolerance``, or that gained or
+    lost a rank), max_delta (largest move among titles ranked in both
+    rounds; null if none).  Consecutive rounds are matched by a join on
+    (iteration, title), so no round is gathered in one place.
+    """
+    hist = rank_history(edges, iterations, unranked, distinct, include_start=True)
+    before = hist.select((F.col("iteration") + 1).alias("iteration"), "title", F.col("rank").alias("_prev"))
+    now = hist.where(F.col("iteration") >= 1)
+    pairs = now.join(before.where(F.col("iteration") <= iterations), ["iteration", "title"], "full")
+    delta = F.abs(F.col("rank") - F.col("_prev"))
+    changed = F.col("rank").isNull() | F.col("_prev").isNull() | (delta > F.lit(float(tolerance)))
+    per_round = pairs.groupBy("iteration").agg(
+        F.count("rank").alias("n_ranked"),
+        F.count_if(changed).alias("n_changed"),
+        F.max(delta).alias("max_delta"),
+    )
+    rounds = edges.sparkSession.range(1, iterations + 1).select(F.col("id").cast("int").alias("iteration"))
+    return rounds.join(per_round, "iteration", "left").select(
+        "iteration",
+        F.coalesce(F.col("n_ranked"), F.lit(0)).cast("bigint").alias("n_ranked"),
+        F.coalesce(F.col("n_changed"), F.lit(0)).cast("bigint").alias("n_changed"),
+        "max_delta",
+    )

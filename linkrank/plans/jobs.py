@@ -264,6 +264,11 @@ def rank_mass_by_round_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rank.rank_mass_by_round(tables.edge_list(spark, sf_dir), ITERATIONS, "drop")
 
 
+def rank_convergence_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the 'hold' ranks over the edge list move per round, 10 rounds."""
+    return rank.rank_convergence(tables.edge_list(spark, sf_dir), ITERATIONS, "hold")
+
+
 # Saved rank states -------------------------------------------------------------
 
 

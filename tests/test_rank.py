@@ -178,3 +178,23 @@ def test_several_cutoffs_in_one_loop_equal_separate_runs(spark):
     for day in ("2007-06-01", "2008-01-01"):
         keyed = {r.title: r.rank for r in both if str(r.cutoff) == day}
         assert _close(keyed, as_map(rank_as_of(recs, day, 3)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=edge_lists, hold=st.booleans())
+def test_rank_convergence_matches_a_plain_loop(spark, edges, hold):
+    from linkrank.operators.rank import rank_convergence
+
+    policy = "hold" if hold else "drop"
+    got = {r.iteration: (r.n_ranked, r.n_changed, r.max_delta) for r in rank_convergence(edges_df(spark, edges), 4, policy).collect()}
+    hist = plain_loop_ranks(edges, 4, hold, not hold)
+    for k in range(1, 5):
+        prev, cur = hist[k - 1], hist[k]
+        both = prev.keys() & cur.keys()
+        changed = len(prev.keys() ^ cur.keys()) + sum(abs(cur[t] - prev[t]) > 1e-6 for t in both)
+        n_ranked, n_changed, max_delta = got[k]
+        assert (n_ranked, n_changed) == (len(cur), changed)
+        if both:
+            assert abs(max_delta - max(abs(cur[t] - prev[t]) for t in both)) < 1e-9
+        else:
+            assert max_delta is None
