@@ -191,10 +191,11 @@ class RankRun:
     saved: list[int]
     keys: list[str]
     key_types: list[str]
+    title_type: str = "string"
 
     def _schema(self) -> str:
         cols = [f"`{k}` {t}" for k, t in zip(self.keys, self.key_types)]
-        return ", ".join([*cols, "title string", "rank double"])
+        return ", ".join([*cols, f"title {self.title_type}", "rank double"])
 
     def state(self, spark: SparkSession, k: int | None = None) -> DataFrame:
         k = self.saved[-1] if k is None else k
@@ -257,7 +258,7 @@ def iterate_ranks(
     spark = graph.sparkSession
     state_dir = state_dir or fresh_path(spark, "rank-states")
     key_types = [graph.schema[k].dataType.simpleString() for k in keys]
-    run = RankRun(state_dir, [], keys, key_types)
+    run = RankRun(state_dir, [], keys, key_types, graph.schema["src"].dataType.simpleString())
 
     def save(ranks: DataFrame, k: int) -> DataFrame:
         ranks.select(*keys, "title", "rank").write.parquet(f"{state_dir}/iteration={k}")

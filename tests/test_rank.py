@@ -198,3 +198,12 @@ def test_rank_convergence_matches_a_plain_loop(spark, edges, hold):
             assert abs(max_delta - max(abs(cur[t] - prev[t]) for t in both)) < 1e-9
         else:
             assert max_delta is None
+
+
+def test_integer_page_ids_rank_like_titles(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (1, 3), (4, 1), (4, 4), (None, 2)]
+    ints = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    got = as_map(pagerank(ints, 5, "hold", distinct=False))
+    want = plain_loop_ranks(pairs, 5, True, False)[-1]
+    assert _close(got, want)
+    assert all(isinstance(t, int) for t in got)
