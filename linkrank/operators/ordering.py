@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import fresh_path
+
 
 def rank_order(by: str) -> list[Column]:
     """Sort keys: by rank descending then title, or by title in byte order."""
@@ -23,29 +25,22 @@ def order_ranks(ranks: DataFrame, by: str = "rank") -> DataFrame:
 def with_position(df: DataFrame, keys: list[Column]) -> DataFrame:
     """Add pos, the 1-based position in a global order, without a single-task window.
 
-    The frame is range-sorted, each partition counts its rows, and a
-    running offset per partition turns local row numbers into global ones.
-    Only one count per partition reaches the driver.
+    The frame is range-sorted once and stored with each row's partition and
+    place, because another sort of the same rows may cut them elsewhere.
+    Offsets come from one count per stored partition.
     """
-    ordered = df.orderBy(*keys)
-    with_local = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
-    counts = with_local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    offsets = counts.select(
-        "_part",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    )
-    return (
-        with_local.join(F.broadcast(offsets), "_part")
-        .select(
-            (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mono") - F.col("_first") + 1)
-            .cast("bigint")
-            .alias("pos"),
-            *df.columns,
-        )
+    spark, path = df.sparkSession, fresh_path(df.sparkSession, "positions")
+    row = F.struct(*[df[c] for c in df.columns]).alias("row")
+    placed = df.orderBy(*keys).select(
+        row, F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
     )
+    placed.write.parquet(path)
+    stored = spark.read.schema(placed.schema).parquet(path)
+    counts = stored.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("part", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    # One row for each partition of the sort.
+    return stored.join(F.broadcast(offsets), "part").select((F.col("place") + F.col("shift")).alias("pos"), "row.*")
 
 
 def top_k(df: DataFrame, k: int, keys: list[Column]) -> DataFrame:

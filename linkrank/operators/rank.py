@@ -28,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import drop_self_loops
@@ -73,33 +73,35 @@ def rank_graph(
     distinct: bool | str,
     keys: list[str] | tuple[str, ...] = (),
     num_partitions: int | None = None,
+    carry: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
-    """The static graph of the loop: keys..., src, dst, weight, out_degree.
+    """The static graph of the loop: keys..., src, dst, weight, out_degree, carry...
 
     Null ends and self-links are dropped.  ``distinct`` (a bool, or the name
     of a boolean column constant within each key) collapses repeated edges
     to weight 1; otherwise weight counts the mentions.  ``keys`` name
     independent graphs ranked side by side, such as one per request or
-    per cutoff day.  One shuffle hash-partitions the edges by (keys, src);
-    the weight and degree aggregations and their join reuse it.
+    per cutoff day, and ``carry`` columns that are constant within each.
+    One shuffle hash-partitions the edges by (keys, src); the weights and
+    degrees reuse it.
     """
     keys = list(keys)
     spark = edges.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     flag = [distinct] if isinstance(distinct, str) else []
-    kept = drop_self_loops(edges).select(*keys, "src", "dst", *flag).repartition(n, *keys, "src")
-    pairs = kept.groupBy(*keys, "src", "dst", *flag).agg(F.count(F.lit(1)).alias("_mentions"))
+    carry = list(carry)
+    kept = drop_self_loops(edges).select(*keys, "src", "dst", *flag, *carry).repartition(n, *keys, "src")
+    pairs = kept.groupBy(*keys, "src", "dst", *flag, *carry).agg(F.count(F.lit(1)).alias("_mentions"))
     if isinstance(distinct, str):
         weight = F.when(F.col(distinct), F.lit(1)).otherwise(F.col("_mentions")).cast("bigint")
     elif distinct:
         weight = F.lit(1).cast("bigint")
     else:
         weight = F.col("_mentions")
-    pairs = pairs.select(*keys, "src", "dst", weight.alias("weight"))
-    degree = pairs.groupBy(*keys, "src").agg(F.sum("weight").alias("out_degree"))
-    # Both sides are partitioned by (keys, src); hashing the one-row-per-source
-    # degrees avoids sorting the edges.
-    return pairs.join(degree.hint("shuffle_hash"), [*keys, "src"]).select(*keys, "src", "dst", "weight", "out_degree")
+    pairs = pairs.select(*keys, "src", "dst", weight.alias("weight"), *carry)
+    # The window leaves the edges sorted by (keys, src), so no round sorts them again.
+    degree = F.sum("weight").over(Window.partitionBy(*keys, "src"))
+    return pairs.select(*keys, "src", "dst", "weight", degree.alias("out_degree"), *carry)
 
 
 def starting_ranks(graph: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -165,10 +167,9 @@ def rank_round(
     keys = list(keys)
     if params is not None and not rule.constant():
         graph = with_params(graph, params, keys)
-    # The ranks grow with the graph, so they are hashed per partition rather
-    # than broadcast; the graph is already partitioned by (keys, src), so
-    # only the ranks move and the graph is neither shuffled nor sorted.
-    r = ranks.select(*keys, F.col("title").alias("src"), F.col("rank").alias("_rank")).hint("shuffle_hash")
+    # The graph is already partitioned and sorted by (keys, src), so only the
+    # ranks move, and both sides of the merge can spill.
+    r = ranks.select(*keys, F.col("title").alias("src"), F.col("rank").alias("_rank")).hint("merge")
     how = "inner" if rule.constant() and rule.unranked == "drop" else "left"
     joined = graph.join(r, [*keys, "src"], how)
     carried = F.when(F.col("_rank").isNotNull(), F.col("_rank")).when(rule.hold(), F.lit(1.0))
@@ -212,17 +213,6 @@ class RankRun:
         )
 
 
-def _any_key(keys: list[str], values: list[tuple]) -> Column:
-    """True for rows whose key columns equal one of the given tuples."""
-    cond = F.lit(False)
-    for kv in values:
-        match = F.lit(True)
-        for c, v in zip(keys, kv):
-            match = match & (F.col(c) == F.lit(v))
-        cond = cond | match
-    return cond
-
-
 def iterate_ranks(
     graph: DataFrame,
     iterations: int,
@@ -233,14 +223,12 @@ def iterate_ranks(
     state_dir: str | None = None,
     keys: list[str] | tuple[str, ...] = (),
     params: DataFrame | None = None,
-    rounds_per_key: dict | None = None,
     on_round=None,
 ) -> RankRun:
     """Run rounds ``first_round..iterations`` from ``start`` (r0 by default).
 
     With ``keys``, many graphs advance together, one Spark job per saved
-    round for all of them; ``rounds_per_key`` maps a key value (a tuple)
-    to its own round count, after which its ranks stay as they are.
+    round for all of them.
     States are written below ``state_dir`` every ``save_every`` rounds,
     at every round ``on_round`` asks for and after the last one; each
     write cuts the lineage and is read back, so nothing depends on the
@@ -275,46 +263,24 @@ def iterate_ranks(
         graph, params = with_params(graph, params, keys), None
     cached = graph.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def active_at(k: int) -> list | None:
-        if not rounds_per_key:
-            return None
-        return sorted(kv for kv, n in rounds_per_key.items() if n >= k)
-
     try:
         if start is None:
-            whole = save(starting_ranks(cached, keys), 0)
+            ranks = save(starting_ranks(cached, keys), 0)
             first_round = 1
         else:
-            whole = start
-        # Keys past their own round count are split off only from a saved
-        # state (a file scan) and joined back only when saving, so no
-        # round's plan refers to the previous round twice.
-        ranks, frozen, moving_graph, active = whole, None, cached, active_at(first_round - 1)
-        last = first_round - 1
+            ranks = start
         for k in range(first_round, iterations + 1):
-            now = active_at(k)
-            if now is not None and now != active:
-                if not now:
-                    break
-                active = now
-                ranks, frozen, moving_graph = whole.where(_any_key(keys, now)), whole.where(~_any_key(keys, now)), cached.where(_any_key(keys, now))
-            ranks = rank_round(moving_graph, ranks, rule, keys, params)
-            last = k
-            changes_next = now is not None and active_at(k + 1) != now
-            if k % save_every == 0 or k == iterations or wanted(k) or changes_next:
-                whole = save(ranks if frozen is None else ranks.unionByName(frozen), k)
-                if frozen is None:
-                    ranks = whole
-                else:
-                    ranks, frozen = whole.where(_any_key(keys, active)), whole.where(~_any_key(keys, active))
-        if not run.saved or run.saved[-1] != last:
-            save(ranks if frozen is None else ranks.unionByName(frozen), last)
+            ranks = rank_round(cached, ranks, rule, keys, params)
+            if k % save_every == 0 or k == iterations or wanted(k):
+                ranks = save(ranks, k)
+        if not run.saved:
+            save(ranks, first_round - 1)
     finally:
         cached.unpersist()
     return run
 
 
-def pagerank(
+def link_ranks(
     edges: DataFrame,
     iterations: int,
     unranked: str,

@@ -10,7 +10,6 @@ the highest version; no file is ever rewritten.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from linkrank.operators.feed import feed_revisions, upsert_snapshot
 from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
 from linkrank.operators.stats import ingest_stats
 from linkrank.plans.pipelines import snapshot
-from linkrank.sources.folders import numbered_folders, path_exists
+from linkrank.sources.folders import complete_outputs, path_exists, write_once
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -90,12 +89,9 @@ def ingest_new_dump_files(
         revisions_path
     )
     rejects.select("dump_file", "byte_offset", "value", "reason").write.mode("append").parquet(quarantine_path)
-    top = new.agg(F.max("landed_at").alias("m")).collect()[0]["m"]
-    if top is not None:
-        token = json.dumps({"landed_at": top.isoformat()})
-        spark.createDataFrame([(token,)], "value string").coalesce(1).write.text(
-            f"{progress_path}/run-{uuid.uuid4().hex[:12]}"
-        )
+    # As microseconds since 1970, which mean the same in every time zone.
+    top = new.agg(F.max(F.unix_micros("landed_at")).alias("landed_us")).where("landed_us is not null")
+    top.coalesce(1).write.json(f"{progress_path}/run-{uuid.uuid4().hex[:12]}")
     table = spark.read.schema(STORED_SCHEMA).parquet(revisions_path)
     if since is not None:
         table = table.where(F.col("landed_at") > F.lit(since))
@@ -106,8 +102,8 @@ def last_landed(spark: SparkSession, progress_path: str) -> dt.datetime | None:
     """The greatest landed_at stored by earlier runs, or None."""
     if not _exists(spark, progress_path):
         return None
-    vals = spark.read.json(f"{progress_path}/*").agg(F.max(F.to_timestamp("landed_at")).alias("m")).collect()
-    return vals[0]["m"]
+    stored = spark.read.schema("landed_us bigint").json(f"{progress_path}/*")
+    return stored.agg(F.timestamp_micros(F.max("landed_us")).alias("m")).collect()[0]["m"]
 
 
 FEED_REVISION_COLUMNS = ["feed_seq", "title", "rev_id", "ts_text", "rev_date", "links", "received_at"]
@@ -124,38 +120,31 @@ def append_feed_revisions(feed: DataFrame, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*FEED_REVISION_COLUMNS)
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    """The highest ``version=<n>`` folder, from a listing (no data is read)."""
-    versions = numbered_folders(spark, path, "version")
-    return versions[-1] if versions else None
+SNAPSHOT_SCHEMA = "title string, rev_id bigint, ts_text string, rev_date date, links array<string>, source string"
 
 
 def upsert_feed_into_snapshot(records: DataFrame, feed: DataFrame, snapshot_path: str) -> DataFrame:
     """Merge feed revisions into the snapshot table, matched by title.
 
-    The table holds versions (``version=<n>``); the merge reads the latest,
-    picks per title the highest rev_id among it and the feed, and writes
-    the next version.  A new table starts from the dump's snapshot.
+    The table holds versions (``version=<n>``); the merge reads the latest
+    complete one, picks per title the highest rev_id among it and the feed,
+    and writes the next version.  A version that a stopped run left
+    unfinished is never read.  A new table starts from the dump's snapshot.
     Repeated feed rows and repeated merges change nothing.
     """
     spark = records.sparkSession
-    current = _latest_version(spark, snapshot_path)
-    if current is None:
-        base = snapshot(records).withColumn("source", F.lit("dump"))
-        base.withColumn("version", F.lit(0)).write.partitionBy("version").parquet(snapshot_path)
-        current = 0
-    stored = spark.read.parquet(snapshot_path).where(F.col("version") == current).drop("version")
+    columns = ["title", "rev_id", "ts_text", "rev_date", "links", "source"]
+    if not complete_outputs(spark, snapshot_path, "version"):
+        write_once(snapshot(records).withColumn("source", F.lit("dump")).select(*columns), snapshot_path, "version", 0)
+    versions = complete_outputs(spark, snapshot_path, "version")
+    current = max(versions)
+    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(versions[current])
     dump_side = stored.where(F.col("source") == "dump").drop("source")
     fed_side = stored.where(F.col("source") == "feed").select("title", "rev_id", "ts_text", "links")
     merged = upsert_snapshot(dump_side, feed.select("title", "rev_id", "ts_text", "links").unionByName(fed_side))
-    merged.withColumn("version", F.lit(current + 1)).write.mode("append").partitionBy("version").parquet(
-        snapshot_path
-    )
-    return (
-        spark.read.parquet(snapshot_path)
-        .where(F.col("version") == current + 1)
-        .select("title", "rev_id", "ts_text", "rev_date", "links", "source")
-    )
+    write_once(merged.select(*columns), snapshot_path, "version", current + 1)
+    written = complete_outputs(spark, snapshot_path, "version")[current + 1]
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(written)
 
 
 def write_snapshot_as_of(records: DataFrame, cutoff, path: str) -> DataFrame:

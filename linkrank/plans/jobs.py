@@ -424,4 +424,4 @@ def late_feed_revisions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_with_feed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     dump = revisions.parse_revisions(_records(spark, sf_dir), require_date=False, dedupe=False)
     snap = feed.upsert_snapshot(dump, tables.revision_feed(spark, sf_dir))
-    return rank.pagerank(graph.explode_links(snap), ITERATIONS, "hold", distinct=False)
+    return rank.link_ranks(graph.explode_links(snap), ITERATIONS, "hold", distinct=False)

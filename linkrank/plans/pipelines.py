@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import explode_links
 from linkrank.operators.ordering import order_ranks, rank_order
-from linkrank.operators.rank import RoundRule, iterate_ranks, pagerank, rank_graph
+from linkrank.operators.rank import RoundRule, iterate_ranks, link_ranks, rank_graph
 from linkrank.operators.revisions import (
     latest_per_cutoff,
     latest_revisions,
@@ -65,7 +65,7 @@ def rank_as_of(
     day = to_cutoff(cutoff)
     if quarantine_path:
         quarantine(records, quarantine_path, require_date=True)
-    ranks = pagerank(explode_links(snapshot(records, day)), iterations, "drop", distinct=True, state_dir=state_dir)
+    ranks = link_ranks(explode_links(snapshot(records, day)), iterations, "drop", distinct=True, state_dir=state_dir)
     if output_path:
         write_ranks(ranks, output_path, " ", rank_order("rank"))
     return order_ranks(ranks, "rank")
@@ -111,7 +111,7 @@ def rank_from_link_lists(
     rows = read_link_lists(lines)
     best = rows.groupBy("title").agg(F.max(F.struct("rev_id", "line_no", "links")).alias("_b"))
     snap = best.select("title", F.col("_b.links").alias("links"))
-    ranks = pagerank(explode_links(snap), iterations, "hold", distinct=False)
+    ranks = link_ranks(explode_links(snap), iterations, "hold", distinct=False)
     if output_path:
         write_ranks(ranks, output_path, "\t", rank_order("title"))
     return order_ranks(ranks, "title")

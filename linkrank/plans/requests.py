@@ -3,54 +3,59 @@
 A request row names a cutoff (or none), a round count, the unranked
 policy, whether repeated links collapse, damping, offset and how often
 to save the rank state.  The request table is a small control table (one
-row per run, it does not grow with the dump), so it is read on the driver
-to plan the loop and broadcast to the rounds.
+row per run), joined to the revisions of its cutoff day; its rule travels
+with the edges.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import in_links
-from linkrank.operators.rank import RoundRule, contributions_drop, contributions_hold, damped_ranks, iterate_ranks, rank_graph
+from linkrank.operators.rank import (
+    RoundRule,
+    contributions_drop,
+    contributions_hold,
+    damped_ranks,
+    iterate_ranks,
+    rank_graph,
+    rank_round,
+    starting_ranks,
+)
 from linkrank.operators.revisions import latest_per_cutoff, parse_revisions
+from linkrank.session import fresh_path
 
-RUN_PARAMS = ["run_id", "unranked", "damping", "offset"]
-# Upper bound on requests planned in one loop; the request table is a control table.
-MAX_REQUESTS = 10_000
-
-
-def request_rows(runs: DataFrame) -> list[Row]:
-    """The request rows, read on the driver after checking that they are few."""
-    rows = runs.limit(MAX_REQUESTS + 1).collect()
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} ranking requests in one call")
-    return rows
+#: What a run's graph carries on every edge, so that the rounds need no request table.
+CARRIED = ["unranked", "damping", "offset", "iterations"]
+#: Rounds between saved states where no request asks for one.
+SAVE_EVERY = 5
 
 
 def run_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """(run_id, title, rev_id, ts_text, rev_date, links) per request's graph.
+    """The columns of ``runs`` with title and links of each request's graph.
 
     A run without cutoff sees every accepted revision, dates or not; a run
-    with one sees dated revisions written before it.  All snapshots come
-    from one pass (see :func:`latest_per_cutoff`).
+    with one sees dated revisions written before it.  One pass makes the
+    snapshots of all cutoff days, and requests are joined to their day.
     """
-    specs = [(r["run_id"], r["cutoff"]) for r in request_rows(runs.select("run_id", "cutoff"))]
+    days = [r["cutoff"] for r in runs.select("cutoff").distinct().collect()]
     revs = parse_revisions(records, require_date=False, dedupe=False)
-    return latest_per_cutoff(revs, specs, "run_id")
+    # A key cannot be null, so a snapshot without cutoff goes by an empty one.
+    snaps = latest_per_cutoff(revs, [("" if d is None else str(d), d) for d in days], "day")
+    asked = runs.withColumn("day", F.coalesce(F.col("cutoff").cast("string"), F.lit("")))
+    return snaps.select("day", "title", "links").join(asked, "day").drop("day")
 
 
 def run_edges(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """(run_id, src, dst, distinct_links) mentions of every request's snapshot."""
-    snaps = run_snapshots(records, runs)
-    flags = runs.select("run_id", "distinct_links")
-    edges = snaps.select("run_id", F.col("title").alias("src"), F.explode("links").alias("dst"))
-    return edges.join(F.broadcast(flags), "run_id")
+    """(run_id, src, dst, distinct_links, ...) mentions of every request's snapshot."""
+    snaps = run_snapshots(records, runs.select("run_id", "cutoff", "distinct_links", *CARRIED))
+    return snaps.select("run_id", F.col("title").alias("src"), F.explode("links").alias("dst"), "distinct_links", *CARRIED)
 
 
 def run_graph(records: DataFrame, runs: DataFrame) -> DataFrame:
-    return rank_graph(run_edges(records, runs), distinct="distinct_links", keys=["run_id"])
+    return rank_graph(run_edges(records, runs), distinct="distinct_links", keys=["run_id"], carry=CARRIED)
 
 
 def _save_due(runs: list[Row], folder: str | None):
@@ -68,33 +73,39 @@ def _save_due(runs: list[Row], folder: str | None):
     return on_round
 
 
-def run_rank_requests(
-    records: DataFrame, runs: DataFrame, output_dir: str | None = None, state_dir: str | None = None
-) -> DataFrame:
+def run_rank_requests(records: DataFrame, runs: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Final ranks of every request: (run_id, title, rank).
 
-    All requests iterate together; a run stops moving after its own round
-    count.  Each run's state is saved every ``checkpoint_every`` rounds
-    under ``output_dir/checkpoints``, and the final ranks are written
-    under ``output_dir/ranks/run_id=<id>``.
+    All requests iterate together, and a run leaves the loop after its own
+    last round.  The state of the runs still going is written once for
+    every round that some run wants saved, under
+    ``output_dir/checkpoints/iteration=<k>``, and a run's final ranks are
+    its rows of its last round; they are also written under
+    ``output_dir/ranks/run_id=<id>``.  Rounds are all the driver counts,
+    so there may be any number of requests.
     """
-    rows = request_rows(runs)
-    if not rows:
-        return records.sparkSession.createDataFrame([], "run_id string, title string, rank double")
-    graph = run_graph(records, runs)
-    params = runs.select(*RUN_PARAMS)
-    rounds = {(r["run_id"],): int(r["iterations"]) for r in rows}
-    run = iterate_ranks(
-        graph,
-        max(rounds.values()),
-        RoundRule("unranked", "damping", "offset"),
-        keys=["run_id"],
-        params=params,
-        rounds_per_key=rounds,
-        state_dir=state_dir,
-        on_round=_save_due(rows, f"{output_dir}/checkpoints" if output_dir else None),
-    )
-    final = run.state(records.sparkSession).select("run_id", "title", "rank")
+    spark = records.sparkSession
+    states = f"{output_dir or fresh_path(spark, 'requests')}/checkpoints"
+    schema = "run_id string, title string, rank double"
+    asked = runs.select(F.greatest(F.coalesce("checkpoint_every", F.lit(1)), F.lit(1)).alias("every"), "iterations").distinct()
+    plans = [(r["every"], r["iterations"]) for r in asked.collect()]
+    if not plans:
+        return spark.createDataFrame([], schema)
+    graph = run_graph(records, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    rule = RoundRule("unranked", "damping", "offset")
+    try:
+        ranks = starting_ranks(graph, ["run_id"])
+        for k in range(max(n for _, n in plans) + 1):
+            if k:
+                ranks = rank_round(graph.where(F.col("iterations") >= k), ranks, rule, ["run_id"])
+            if k % SAVE_EVERY == 0 or any(k == n or (k < n and k % every == 0) for every, n in plans):
+                ranks.select("run_id", "title", "rank").write.parquet(f"{states}/iteration={k}")
+                ranks = spark.read.schema(schema).parquet(f"{states}/iteration={k}")
+    finally:
+        graph.unpersist()
+    saved = spark.read.schema(f"{schema}, iteration int").parquet(states)
+    last = runs.select("run_id", F.col("iterations").alias("iteration"))
+    final = saved.join(last, ["run_id", "iteration"]).select("run_id", "title", "rank")
     if output_dir:
         final.write.partitionBy("run_id").parquet(f"{output_dir}/ranks")
     return final
@@ -122,7 +133,7 @@ def resume_rank_run(
     ignored.  A run with no complete state starts over.
     """
     one = runs.where(F.col("run_id") == run_id)
-    rows = request_rows(one)
+    rows = one.collect()
     if not rows:
         raise ValueError(f"no ranking request {run_id!r}")
     req = rows[0]
@@ -144,7 +155,6 @@ def resume_rank_run(
             start=keyed,
             first_round=int(last) + 1,
             keys=["run_id"],
-            params=one.select(*RUN_PARAMS),
             on_round=_save_due([req], f"{output_dir}/checkpoints" if output_dir else None),
         )
         result = run.state(records.sparkSession).select("title", "rank")
@@ -156,7 +166,7 @@ def resume_rank_run(
 def run_in_links(records: DataFrame, runs: DataFrame, run_id: str) -> DataFrame:
     """The mention-level in-links (dst, src, out_degree) of one request's graph."""
     one = runs.where(F.col("run_id") == run_id)
-    req = request_rows(one)
+    req = one.collect()
     if not req:
         raise ValueError(f"no ranking request {run_id!r}")
     edges = run_edges(records, one)
@@ -178,6 +188,6 @@ def run_contributions(
 
 def run_next_round(records: DataFrame, runs: DataFrame, checkpoints: DataFrame, run_id: str, iteration: int) -> DataFrame:
     """The run's next round from a saved state, under its own rule."""
-    req = request_rows(runs.where(F.col("run_id") == run_id))[0]
+    req = runs.where(F.col("run_id") == run_id).collect()[0]
     contribs = run_contributions(records, runs, checkpoints, run_id, iteration, req["unranked"])
     return damped_ranks(contribs, float(req["damping"]), float(req["offset"]))

@@ -60,6 +60,8 @@ def write_dump_text(records: DataFrame, path: str) -> None:
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_dump_text` wrote: dump_file, value."""
-    raw = spark.read.option("basePath", path).text(f"{path}/file=*", lineSep=RECORD_SEPARATOR)
+    # With the schema given, a file named 007 stays text.
+    reader = spark.read.schema("value string, file string").option("basePath", path)
+    raw = reader.text(f"{path}/file=*", lineSep=RECORD_SEPARATOR)
     value = strip_ws(F.col("value"))
     return raw.select(F.col("file").alias("dump_file"), value.alias("value")).where(F.col("value") != "")

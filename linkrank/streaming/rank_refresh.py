@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.feed import upsert_snapshot
 from linkrank.operators.graph import explode_links
-from linkrank.operators.rank import pagerank
+from linkrank.operators.rank import link_ranks
 from linkrank.plans.pipelines import snapshot
-from linkrank.sources.folders import complete_attempt, complete_outputs, path_exists, write_once
+from linkrank.sources.folders import complete_attempt, complete_outputs, write_once
 from linkrank.streaming.sinks import with_trigger
 
 FEED_COLUMNS = ["title", "rev_id", "ts_text", "links"]
@@ -27,19 +27,21 @@ FEED_SCHEMA = "title string, rev_id bigint, ts_text string, links array<string>"
 
 
 def write_base_snapshot(records: DataFrame, base_path: str) -> None:
-    """Store the dump's latest revision per title, once per refresh job."""
-    if not path_exists(records.sparkSession, base_path):
-        snapshot(records).write.parquet(base_path)
+    """Store the dump's latest revision per title, once per refresh job.
+
+    What a stopped start left unfinished is neither read nor kept to.
+    """
+    write_once(snapshot(records), base_path, "version", 0)
 
 
 def refresh_ranks(spark: SparkSession, base_path: str, feed_log: str, ranks_path: str, version: int, iterations: int) -> None:
     if complete_attempt(spark, ranks_path, "version", version) is not None:
         return
-    base = spark.read.parquet(base_path)
+    base = spark.read.parquet(complete_attempt(spark, base_path, "version", 0))
     logs = list(complete_outputs(spark, feed_log, "batch").values())
     fed = spark.read.schema(FEED_SCHEMA).parquet(*logs).select(*FEED_COLUMNS)
     merged = upsert_snapshot(base, fed)
-    ranks = pagerank(explode_links(merged), iterations, "hold", distinct=False)
+    ranks = link_ranks(explode_links(merged), iterations, "hold", distinct=False)
     write_once(ranks, ranks_path, "version", version)
 
 

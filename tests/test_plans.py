@@ -57,8 +57,9 @@ def test_rank_rounds_never_reshuffle_the_graph(spark, static_plans, unranked):
     # The check does catch a shuffle of the cached graph.
     assert _exchanges_over_cached_scans(_plan(graph.repartition(3, "dst"))) != []
     assert not re.search(r"ArrowEvalPython|BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
-    # Ranks are hashed per partition; a sort-merge join would sort the cached graph every round.
-    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    # Merging can spill; the cached graph is sorted already, so only the ranks are sorted.
+    assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan
+    assert not re.search(r"Sort \[[^\n]*\n[^\n]*(?:Project|Filter)?[^\n]*\n?[^\n]*InMemoryTableScan", plan)
     graph.unpersist()
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from linkrank.operators.rank import iteration_stats, pagerank, rank_history, rank_mass_by_round
+from linkrank.operators.rank import iteration_stats, link_ranks, rank_history, rank_mass_by_round
 from linkrank.plans.pipelines import rank_as_of, rank_latest, ranks_at_cutoffs
 from tests.fixtures import as_map, edges_df, golden_records
 
@@ -79,9 +79,9 @@ def test_zero_rounds_give_starting_ranks(spark):
 
 @pytest.mark.parametrize("unranked", ["drop", "hold"])
 def test_small_graphs(spark, unranked):
-    assert pagerank(edges_df(spark, []), 3, unranked).count() == 0
+    assert link_ranks(edges_df(spark, []), 3, unranked).count() == 0
     cycle = edges_df(spark, [("P", "Q"), ("Q", "P")])
-    assert as_map(pagerank(cycle, 5, unranked)) == {"P": 1.0, "Q": 1.0}
+    assert as_map(link_ranks(cycle, 5, unranked)) == {"P": 1.0, "Q": 1.0}
     chain = edges_df(spark, [("P", "Q"), ("Q", "R")])
     hist = rank_history(chain, 3, unranked)
     by_round = defaultdict(dict)
@@ -142,7 +142,7 @@ edge_lists = st.lists(st.tuples(titles, titles), max_size=14)
 @given(edges=edge_lists, hold=st.booleans(), distinct=st.booleans(), rounds=st.integers(0, 4))
 def test_random_graphs_match_a_plain_loop(spark, edges, hold, distinct, rounds):
     policy = "hold" if hold else "drop"
-    got = as_map(pagerank(edges_df(spark, edges), rounds, policy, distinct=distinct, save_every=2))
+    got = as_map(link_ranks(edges_df(spark, edges), rounds, policy, distinct=distinct, save_every=2))
     want = plain_loop_ranks(edges, rounds, hold, distinct)[-1]
     assert _close(got, want)
     if rounds >= 1:
@@ -167,7 +167,7 @@ def test_partition_count_does_not_change_ranks(spark):
     try:
         for n in ("1", "7"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            assert _close(as_map(pagerank(edges_df(spark, edges), 6, "hold", save_every=4)), want)
+            assert _close(as_map(link_ranks(edges_df(spark, edges), 6, "hold", save_every=4)), want)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
@@ -203,7 +203,7 @@ def test_rank_convergence_matches_a_plain_loop(spark, edges, hold):
 def test_integer_page_ids_rank_like_titles(spark):
     pairs = [(1, 2), (2, 3), (3, 1), (1, 3), (4, 1), (4, 4), (None, 2)]
     ints = spark.createDataFrame(pairs, "src bigint, dst bigint")
-    got = as_map(pagerank(ints, 5, "hold", distinct=False))
+    got = as_map(link_ranks(ints, 5, "hold", distinct=False))
     want = plain_loop_ranks(pairs, 5, True, False)[-1]
     assert _close(got, want)
     assert all(isinstance(t, int) for t in got)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import explode_links
-from linkrank.operators.rank import pagerank
+from linkrank.operators.rank import link_ranks
 from linkrank.operators.revisions import latest_revisions, parse_revisions, revisions_before
 from linkrank.plans import requests
 from linkrank.sources import tables
@@ -20,7 +20,7 @@ def _one_request(records, req):
     if req["cutoff"] is not None:
         revs = revisions_before(revs, req["cutoff"])
     edges = explode_links(latest_revisions(revs))
-    ranks = pagerank(
+    ranks = link_ranks(
         edges, int(req["iterations"]), req["unranked"], distinct=bool(req["distinct_links"]),
         damping=float(req["damping"]), offset=float(req["offset"]),
     )
@@ -73,7 +73,7 @@ def test_resume_ignores_rounds_past_the_last_complete_one(spark, data_root):
     run = iterate_ranks(
         requests.run_graph(records, graph_req), int(req["iterations"]), RoundRule("unranked", "damping", "offset"),
         start=start.select(F.lit(req["run_id"]).alias("run_id"), "title", "rank"), first_round=k + 1,
-        keys=["run_id"], params=graph_req.select(*requests.RUN_PARAMS),
+        keys=["run_id"],
     )
     want = {r.title: r.rank for r in run.state(spark).collect()}
     got = {r.title: r.rank for r in requests.resume_rank_run(records, runs, checkpoints, req["run_id"]).collect()}
