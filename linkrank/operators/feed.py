@@ -69,3 +69,10 @@ def late_feed_revisions(feed: DataFrame, lag_seconds: int = 86400) -> DataFrame:
         "received_at",
         F.floor(lag_us / 1_000_000).cast("bigint").alias("lag_seconds"),
     )
+
+
+def without_deleted(snapshot: DataFrame, deletions: DataFrame) -> DataFrame:
+    """``snapshot`` without titles whose revision is no newer than a deletion of the title reaches."""
+    reach = deletions.groupBy("title").agg(F.max("through_rev_id").alias("_through"))
+    left = snapshot.join(reach, "title", "left").where(F.col("_through").isNull() | (F.col("rev_id") > F.col("_through")))
+    return left.select(*snapshot.columns)

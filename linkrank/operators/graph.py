@@ -253,3 +253,16 @@ def case_variant_titles(snapshot: DataFrame) -> DataFrame:
     return titles.join(shared.select("folded"), "folded", "left_semi").select(
         "folded", "title", "is_article", "n_mentions"
     )
+
+
+def title_redirects(snapshot: DataFrame) -> DataFrame:
+    """title, article, n_articles: each spelling without an article with the articles it folds to.
+
+    n_articles counts the articles of that folded form; a merge is clear
+    only where it is 1.
+    """
+    variants = case_variant_titles(snapshot).select("folded", "title", "is_article")
+    articles = variants.where("is_article").select("folded", F.col("title").alias("article"))
+    counts = articles.groupBy("folded").agg(F.count(F.lit(1)).alias("n_articles"))
+    spellings = variants.where(~F.col("is_article")).select("folded", "title")
+    return spellings.join(counts, "folded").join(articles, "folded").select("title", "article", "n_articles")

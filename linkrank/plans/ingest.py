@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.feed import feed_revisions, upsert_snapshot
+from linkrank.operators.feed import feed_revisions, upsert_snapshot, without_deleted
 from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
 from linkrank.operators.stats import ingest_stats
 from linkrank.plans.pipelines import snapshot
@@ -147,6 +147,17 @@ def upsert_feed_into_snapshot(records: DataFrame, feed: DataFrame, snapshot_path
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(written)
 
 
+def apply_page_deletions(deletions: DataFrame, snapshot_path: str) -> DataFrame:
+    """Write the snapshot table's next version without the deleted pages, and return it."""
+    spark = deletions.sparkSession
+    versions = complete_outputs(spark, snapshot_path, "version")
+    current = max(versions)
+    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(versions[current])
+    write_once(without_deleted(stored, deletions), snapshot_path, "version", current + 1)
+    written = complete_outputs(spark, snapshot_path, "version")[current + 1]
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(written)
+
+
 def write_snapshot_as_of(records: DataFrame, cutoff, path: str) -> DataFrame:
     """Write the as-of snapshot table and return it as written."""
     snapshot(records, cutoff).write.parquet(path)

@@ -425,3 +425,34 @@ def rank_with_feed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     dump = revisions.parse_revisions(_records(spark, sf_dir), require_date=False, dedupe=False)
     snap = feed.upsert_snapshot(dump, tables.revision_feed(spark, sf_dir))
     return rank.link_ranks(graph.explode_links(snap), ITERATIONS, "hold", distinct=False)
+
+
+# From files to files ------------------------------------------------------------
+
+
+def rank_dump_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank dump text files as of a day, and return the ranks read back from the written lines."""
+    out = fresh_path(spark, "rank-files")
+    dump_text.write_dump_text(_records(spark, sf_dir), f"{out}/dump")
+    records = dump_text.read_records(spark, f"{out}/dump")
+    pipelines.rank_as_of(records, CUTOFF, ITERATIONS, f"{out}/ranks", f"{out}/quarantine")
+    return rank_text.read_ranks(spark, f"{out}/ranks")
+
+
+def rank_exported_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the latest snapshot as link lists and rank those files alone."""
+    out = fresh_path(spark, "rank-exported")
+    ll.write_link_lists(_latest(spark, sf_dir), f"{out}/lists")
+    lines = ll.read_link_list_text(spark, f"{out}/lists")
+    return pipelines.rank_from_link_lists(lines, ITERATIONS, f"{out}/ranks", f"{out}/quarantine")
+
+
+def title_redirects_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.title_redirects(_latest(spark, sf_dir))
+
+
+def apply_page_deletions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The snapshot after the feed's revisions and the page deletions."""
+    path = fresh_path(spark, "snapshot")
+    ingest.upsert_feed_into_snapshot(_records(spark, sf_dir), tables.revision_feed(spark, sf_dir), path)
+    return ingest.apply_page_deletions(tables.page_deletions(spark, sf_dir), path)

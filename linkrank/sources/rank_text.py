@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.formatting import double_text
@@ -24,3 +24,11 @@ def write_ranks(ranks: DataFrame, path: str, sep: str = " ", order: list | None
     if order:
         lines = lines.orderBy(*order)
     lines.select("line").write.mode("errorifexists").text(path)
+
+
+def read_ranks(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:
+    """title, rank of written rank lines; the last separator of a line parts them."""
+    line = spark.read.text(path, lineSep="\n")
+    rank = F.substring_index("value", sep, -1)
+    title = F.expr("left(value, length(value) - length(rank_text) - 1)")
+    return line.select("value", rank.alias("rank_text")).select(title.alias("title"), F.col("rank_text").cast("double").alias("rank"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "dump_records",
     "revision_feed",
+    "page_deletions",
     "link_lists",
     "edge_list",
     "rank_runs",
@@ -32,6 +33,10 @@ def revision_feed(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "revision_feed")
 
 
+def page_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "page_deletions")
+
+
 def link_lists(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "link_lists")
 
