@@ -1,13 +1,14 @@
 """Reply trees turned into conversations for training, with a reversible template.
 
-Every message names the message it answers.  Self-joins enumerate the
-paths from the first message to each last one: each round joins a piece of
-path to the piece above it, so a thread of n messages takes log2(n)
-rounds.  Paths are ranked by the sum of their messages' scores, and each
-chosen one is written as one text.
+Every message names the message it answers.  Self-joins climb from each
+message towards the first one: every round doubles the distance, so a
+thread of n messages takes log2(n) rounds, and a row never holds more than
+one step.  Paths are ranked by the sum of their messages' scores; further
+joins over the same steps list the messages of the chosen ones, and each
+path is written as one text.
 
 A message whose parent is missing starts a thread, and a circle of replies
-is cut where it closes.  Of repeated message ids, the first by role and
+starts at its smallest message id.  Of repeated message ids, the first by role and
 text counts.  Null roles, texts and scores are empty or zero.  Equal
 scores are ranked by message id.
 
@@ -19,6 +20,8 @@ can look like a mark, and taking one backslash away restores it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,34 +40,74 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def thread_paths(messages: DataFrame) -> DataFrame:
-    """tree, leaf, path (message ids from the first on) and score for each path of each tree.
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _climb(links: DataFrame, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """Steps up the threads, and the rows that never reach a first message.
 
-    ``messages`` has tree, node, parent and score, each node once.
+    ``links`` has tree, node, up, score and least.  Step k holds a row for
+    every message that still had a way to go after 2^k - 1 messages: ``up``
+    is the message 2^k above it, or null if the thread starts before that;
+    score and least are the sum of scores and the smallest id on the way.
     """
-    spark, folder = messages.sparkSession, fresh_path(messages.sparkSession, "threads")
-    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
-    pieces = messages.select("tree", "node", F.col("parent").alias("up"), F.array("node").alias("path"), score.alias("score"))
-    step = 0
+    spark, steps, before = links.sparkSession, [_stored(links, f"{folder}/0")], -1
     while True:
-        pieces.write.parquet(f"{folder}/{step}")
-        pieces = spark.read.schema(pieces.schema).parquet(f"{folder}/{step}")
-        if pieces.where("up is not null").isEmpty():
-            break
-        above = pieces.select("tree", F.col("node").alias("up"), F.struct("up", "path", "score").alias("above"))
-        joined = pieces.join(above, ["tree", "up"], "left")
-        # A piece that comes back to its own message closes a circle.
-        goes_on = F.coalesce(~F.array_contains("above.path", F.col("node")), F.lit(False))
-        pieces = joined.select(
+        left = steps[-1].where("up is not null")
+        count = left.count()
+        # Each step some thread ends, unless all that is left runs in circles.
+        if not count or (count == before and 1 << len(steps) - 1 >= count):
+            return steps, left
+        before = count
+        ended = spark.read.schema(links.schema).parquet(*[f"{folder}/{k}" for k in range(len(steps))]).where("up is null")
+        above = ended.unionByName(left).select(
+            "tree", F.col("node").alias("up"), F.struct("up", "score", "least").alias("above")
+        )
+        further = left.join(above, ["tree", "up"]).select(
             "tree",
             "node",
-            F.when(goes_on, F.col("above.up")).alias("up"),
-            F.when(goes_on, F.concat("above.path", "path")).otherwise(F.col("path")).alias("path"),
-            F.when(goes_on, F.col("above.score") + F.col("score")).otherwise(F.col("score")).alias("score"),
+            F.col("above.up").alias("up"),
+            (F.col("score") + F.col("above.score")).alias("score"),
+            F.least("least", "above.least").alias("least"),
+        )
+        steps.append(_stored(further, f"{folder}/{len(steps)}"))
+
+
+def thread_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
+    """tree, leaf, node and above: every message of the best ``branches`` paths of each tree, or of all.
+
+    ``messages`` has tree, node, parent and score, each node once.  above
+    counts the messages between ``node`` and the path's last one, the leaf.
+    """
+    spark, folder = messages.sparkSession, fresh_path(messages.sparkSession, "threads")
+    known = messages.select("tree", F.col("node").alias("parent"), F.col("node").alias("up"))
+    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
+    links = messages.join(known, ["tree", "parent"], "left").select("tree", "node", "up", score, F.col("node").alias("least"))
+    steps, circling = _climb(links, f"{folder}/up")
+    if not circling.isEmpty():
+        on_circle = circling.select("tree", F.col("up").alias("node")).distinct()
+        first = circling.where("node = least").join(on_circle, ["tree", "node"]).select("tree", "node", F.lit(True).alias("first"))
+        cut = steps[0].join(first, ["tree", "node"], "left").withColumn("up", F.when(F.col("first").isNull(), F.col("up")))
+        steps, _ = _climb(cut.select(*links.columns), f"{folder}/cut")
+    answered = steps[0].select("tree", F.col("up").alias("node")).where("node is not null").distinct()
+    ended = reduce(DataFrame.unionByName, [s.where("up is null") for s in steps])
+    leaves = ended.join(answered, ["tree", "node"], "left_anti")
+    if branches is not None:
+        best = Window.partitionBy("tree").orderBy(F.desc("score"), "node")
+        leaves = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
+    # From the longest step to the shortest, each adds the messages that far above those found so far.
+    found = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above"))
+    _stored(found, f"{folder}/path/0")
+    for number, step in enumerate(reversed(range(len(steps))), 1):
+        so_far = spark.read.schema(found.schema).parquet(*[f"{folder}/path/{k}" for k in range(number)])
+        jump = steps[step].where("up is not null").select("tree", "node", "up")
+        more = so_far.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", F.col("up").alias("node"), (F.col("above") + (1 << step)).alias("above")
         )
-        step += 1
-    answered = messages.select("tree", F.col("parent").alias("node")).distinct()
-    return pieces.join(answered, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "path", "score")
+        _stored(more, f"{folder}/path/{number}")
+    return spark.read.schema(found.schema).parquet(*[f"{folder}/path/{k}" for k in range(len(steps) + 1)])
 
 
 def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -75,9 +118,9 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     said = F.struct(text_of("role").alias("role"), text_of("text").alias("text"), "parent", "score")
     nodes = messages.groupBy("tree", "node").agg(F.min(said).alias("m")).select("tree", "node", "m.*")
-    best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-    chosen = thread_paths(nodes).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
-    turns = chosen.select("tree", "leaf", F.posexplode("path").alias("pos", "node")).join(nodes, ["tree", "node"])
+    nodes = _stored(nodes, fresh_path(messages.sparkSession, "messages"))
+    paths = thread_paths(nodes, branches).select("tree", "leaf", "node", (-F.col("above")).alias("pos"))
+    turns = paths.join(nodes, ["tree", "node"])
     written = turns.select(
         "tree",
         "leaf",

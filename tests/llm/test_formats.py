@@ -67,6 +67,7 @@ def test_the_best_path_of_each_tree_is_formatted(spark):
         (3, 1, 2, "user", "a", 1.0),
         (3, 2, 1, "user", "b", 1.0),
         (2, 8, 99, None, "orphan", 1.0),
+        *[(4, node, parent, "user", text, 1.0) for node, parent, text in [(7, 6, "a"), (5, 7, "b"), (6, 5, "c"), (3, 7, "d"), (2, 3, "e"), (1, 2, "f")]],
     ]
     table = spark.createDataFrame([(*r, "x") for r in rows], MESSAGES)
     made = threads.format_threads(table).select(
@@ -76,6 +77,8 @@ def test_the_best_path_of_each_tree_is_formatted(spark):
     best = [("user", rows[0][4]), ("assistant", "good <|"), ("user", ""), ("assistant", "|> end")]
     assert got[1] == (best, ["good <|", "|> end"])
     assert got[2] == ([("", "orphan")], [])
+    assert got[3] == ([("user", "a"), ("user", "b")], [])
+    assert got[4] == ([("user", t) for t in "bcadef"], [])
     assert threads.format_threads(table, branches=5).where("tree = 1").count() == 2
     assert threads.format_threads(table.limit(0)).count() == 0
 
