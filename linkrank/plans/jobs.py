@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, feed, graph, ordering, rank, revisions, stats
-from linkrank.plans import ingest, pipelines, requests
+from linkrank.operators import approx, feed, graph, history, ordering, rank, revisions, stats
+from linkrank.plans import distances, ingest, pipelines, requests
 from linkrank.session import fresh_path
 from linkrank.sources import dump_text, link_lists as ll, rank_text, tables
 
@@ -30,6 +30,7 @@ SHARDS = 10
 SHARD_TOP_K = 10
 LATE_LAG_SECONDS = 86400
 HEAVY_SHARE = 0.01
+START = "Current_Ledger_of_Halvren"
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -447,6 +448,18 @@ def rank_exported_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipelines.rank_from_link_lists(lines, ITERATIONS, f"{out}/ranks", f"{out}/quarantine")
 
 
+def link_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the link history table and return it."""
+    revs = revisions.parse_revisions(_records(spark, sf_dir), require_date=True, dedupe=False)
+    made, path = history.link_history(revs), fresh_path(spark, "link-history")
+    made.write.parquet(path)
+    return spark.read.schema(made.schema).parquet(path)
+
+
+def link_distances_job(spark: SparkSession, sf_dir: str, start: str = START) -> DataFrame:
+    return distances.link_distances(_latest(spark, sf_dir), start, fresh_path(spark, "distances"))
+
+
 def title_redirects_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graph.title_redirects(_latest(spark, sf_dir))
 

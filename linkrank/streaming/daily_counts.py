@@ -12,7 +12,7 @@ row from the latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,12 +55,7 @@ def read_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     found = complete_outputs(spark, counts_path, "batch")
     if not found:
         return spark.createDataFrame([], "day date, n_revisions bigint, n_titles bigint")
-    parts = [
-        spark.read.schema("day date, n_revisions long, n_titles long").parquet(f).withColumn("batch", F.lit(n))
-        for n, f in found.items()
-    ]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    newest = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("batch")))
-    return rows.withColumn("_n", newest).where(F.col("_n") == 1).select("day", "n_revisions", "n_titles")
+    rows = spark.read.schema("day date, n_revisions long, n_titles long").parquet(*found.values())
+    batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/attempt=[^/]*/[^/]*$", 1).cast("bigint")
+    newest = rows.groupBy("day").agg(F.max(F.struct(batch.alias("batch"), "n_revisions", "n_titles")).alias("last"))
+    return newest.select("day", "last.n_revisions", "last.n_titles")

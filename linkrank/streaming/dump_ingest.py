@@ -1,17 +1,17 @@
 """Stream dump records into the revisions table, quarantining bad records.
 
 Each micro-batch is parsed with the batch parser.  Before appending, the
-batch's record positions are anti-joined with those already stored for the
-same dump files; both tables are partitioned by dump_file, so the join
-reads only the folders of the files in the batch (dynamic partition
-pruning) and its cost does not grow with the table.  A batch replayed after
-a stop finds its committed rows and appends nothing twice; a file that is
-delivered again adds nothing.
+batch's record positions are anti-joined with those already stored.  Both
+tables are partitioned by dump_file, and only the folders from the batch's
+first file name to its last are read.  A batch replayed after a stop finds
+its committed rows and appends nothing twice; a file that is delivered
+again adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
@@ -26,19 +26,21 @@ REVISIONS_SCHEMA = (
 KEY_SCHEMA = "byte_offset bigint, dump_file string"
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, path: str, files: DataFrame) -> DataFrame:
+def _new_rows(spark: SparkSession, rows: DataFrame, path: str, first: str, last: str) -> DataFrame:
     if not path_exists(spark, path):
         return rows
-    stored = spark.read.schema(KEY_SCHEMA).parquet(path).join(files, "dump_file", "left_semi").select(*KEY)
+    stored = spark.read.schema(KEY_SCHEMA).parquet(path).where(F.col("dump_file").between(first, last)).select(*KEY)
     return rows.join(stored, KEY, "left_anti")
 
 
 def append_positions_once(batch: DataFrame, revisions_path: str, quarantine_path: str) -> None:
     """Parse one batch of records and append rows whose position is not stored yet."""
     spark = batch.sparkSession
-    files = batch.select("dump_file").distinct()
-    accepted = _new_rows(spark, parse_revisions(batch, require_date=False), revisions_path, files)
-    rejected = _new_rows(spark, rejected_records(batch, require_date=False), quarantine_path, files)
+    first, last = batch.agg(F.min("dump_file"), F.max("dump_file")).first()
+    if first is None:
+        return
+    accepted = _new_rows(spark, parse_revisions(batch, require_date=False), revisions_path, first, last)
+    rejected = _new_rows(spark, rejected_records(batch, require_date=False), quarantine_path, first, last)
     accepted.write.mode("append").partitionBy("dump_file").parquet(revisions_path)
     rejected.write.mode("append").partitionBy("dump_file").parquet(quarantine_path)
 
