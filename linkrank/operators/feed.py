@@ -28,14 +28,13 @@ def feed_revisions(feed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_snapshot(dump_revisions: DataFrame, feed: DataFrame) -> DataFrame:
-    """Merge feed revisions into the per-title snapshot; the highest rev_id wins.
+def merge_feed(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """Merge feed revisions into a snapshot that has a source column; the highest rev_id wins.
 
     Feed rows with null links never replace anything.  Ties follow the
     snapshot rule (greatest ts_text, then links); the result does not
     depend on delivery order or on repeated deliveries.
     """
-    dump = dump_revisions.select("title", "rev_id", "ts_text", "rev_date", "links", F.lit("dump").alias("source"))
     fed = feed.where(F.col("links").isNotNull()).select(
         "title",
         "rev_id",
@@ -44,7 +43,12 @@ def upsert_snapshot(dump_revisions: DataFrame, feed: DataFrame) -> DataFrame:
         "links",
         F.lit("feed").alias("source"),
     )
-    return latest_revisions(dump.unionByName(fed), extra=["source"])
+    return latest_revisions(snapshot.select(*fed.columns).unionByName(fed), extra=["source"])
+
+
+def upsert_snapshot(dump_revisions: DataFrame, feed: DataFrame) -> DataFrame:
+    """The per-title snapshot of dump revisions and a feed, see :func:`merge_feed`."""
+    return merge_feed(dump_revisions.withColumn("source", F.lit("dump")), feed)
 
 
 def late_feed_revisions(feed: DataFrame, lag_seconds: int = 86400) -> DataFrame:

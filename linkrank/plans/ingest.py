@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.feed import feed_revisions, upsert_snapshot, without_deleted
+from linkrank.operators.feed import feed_revisions, merge_feed, without_deleted
 from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
 from linkrank.operators.stats import ingest_stats
 from linkrank.plans.pipelines import snapshot
-from linkrank.sources.folders import complete_outputs, path_exists, write_once
+from linkrank.sources.folders import complete_attempt, newest_output, path_exists, write_once
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -134,28 +135,21 @@ def upsert_feed_into_snapshot(records: DataFrame, feed: DataFrame, snapshot_path
     """
     spark = records.sparkSession
     columns = ["title", "rev_id", "ts_text", "rev_date", "links", "source"]
-    if not complete_outputs(spark, snapshot_path, "version"):
+    if newest_output(spark, snapshot_path, "version") is None:
         write_once(snapshot(records).withColumn("source", F.lit("dump")).select(*columns), snapshot_path, "version", 0)
-    versions = complete_outputs(spark, snapshot_path, "version")
-    current = max(versions)
-    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(versions[current])
-    dump_side = stored.where(F.col("source") == "dump").drop("source")
-    fed_side = stored.where(F.col("source") == "feed").select("title", "rev_id", "ts_text", "links")
-    merged = upsert_snapshot(dump_side, feed.select("title", "rev_id", "ts_text", "links").unionByName(fed_side))
-    write_once(merged.select(*columns), snapshot_path, "version", current + 1)
-    written = complete_outputs(spark, snapshot_path, "version")[current + 1]
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(written)
+    return _next_version(spark, snapshot_path, lambda stored: merge_feed(stored, feed).select(*columns))
+
+
+def _next_version(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to the latest complete version, write the result as the next one and return it."""
+    current, folder = newest_output(spark, path, "version")
+    write_once(change(spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)), path, "version", current + 1)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(complete_attempt(spark, path, "version", current + 1))
 
 
 def apply_page_deletions(deletions: DataFrame, snapshot_path: str) -> DataFrame:
     """Write the snapshot table's next version without the deleted pages, and return it."""
-    spark = deletions.sparkSession
-    versions = complete_outputs(spark, snapshot_path, "version")
-    current = max(versions)
-    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(versions[current])
-    write_once(without_deleted(stored, deletions), snapshot_path, "version", current + 1)
-    written = complete_outputs(spark, snapshot_path, "version")[current + 1]
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(written)
+    return _next_version(deletions.sparkSession, snapshot_path, lambda stored: without_deleted(stored, deletions))
 
 
 def write_snapshot_as_of(records: DataFrame, cutoff, path: str) -> DataFrame:

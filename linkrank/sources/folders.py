@@ -67,11 +67,22 @@ def write_once(df, path: str, prefix: str, number: int) -> None:
         df.write.parquet(f"{path}/{prefix}={number}/attempt={uuid.uuid4().hex}")
 
 
-def complete_outputs(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Number -> folder of its first complete attempt, for every written number."""
+def complete_outputs(spark: SparkSession, path: str, prefix: str, after: int = -1, before: int | None = None) -> dict[int, str]:
+    """Number -> folder of its first complete attempt, for every written number between the bounds."""
     found = {}
     for n in numbered_folders(spark, path, prefix):
-        attempt = complete_attempt(spark, path, prefix, n)
-        if attempt is not None:
-            found[n] = attempt
+        if n > after and (before is None or n < before):
+            attempt = complete_attempt(spark, path, prefix, n)
+            if attempt is not None:
+                found[n] = attempt
     return found
+
+
+def newest_output(spark: SparkSession, path: str, prefix: str, before: int | None = None) -> tuple[int, str] | None:
+    """The highest number (below ``before``) with a complete attempt, and its folder."""
+    for n in reversed(numbered_folders(spark, path, prefix)):
+        if before is None or n < before:
+            attempt = complete_attempt(spark, path, prefix, n)
+            if attempt is not None:
+                return n, attempt
+    return None

@@ -5,9 +5,9 @@ rows without a readable instant cannot be placed on a day and are left
 out).  A watermark on it bounds lateness: repeated deliveries are
 dropped within the watermark, and a row later than the watermark for its
 day no longer changes that day.  Daily windows are aggregated with state
-that the watermark retires; each micro-batch writes the days it updated
-to a folder named after the batch id, and a day's current count is its
-row from the latest batch.
+that the watermark retires; each micro-batch adds the days it updated to
+the table's change log, and a day's current count is its row from the
+latest batch.
 """
 
 from __future__ import annotations
@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.dates import epoch_millis
-from linkrank.sources.folders import complete_outputs, write_once
+from linkrank.streaming.change_log import add_changes, stored_rows
 from linkrank.streaming.sinks import with_trigger
 
 LATENESS = "3 days"
+COUNTS_SCHEMA = "day date, batch bigint, n_revisions bigint, n_titles bigint"
+
+
+def _newest(counts: DataFrame) -> DataFrame:
+    """Each day's row from the latest batch that updated it."""
+    last = F.max(F.struct("batch", "n_revisions", "n_titles")).alias("last")
+    return counts.groupBy("day").agg(last).select("day", "last.*")
 
 
 def daily_counts_stream(
@@ -39,10 +46,9 @@ def daily_counts_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            F.to_date(F.col("window.start")).alias("day"), "n_revisions", F.col("n_titles").cast("bigint")
-        )
-        write_once(out, counts_path, "batch", batch_id)
+        day, number = F.to_date(F.col("window.start")).alias("day"), F.lit(batch_id).cast("long").alias("batch")
+        out = batch.select(day, number, "n_revisions", F.col("n_titles").cast("bigint"))
+        add_changes(out, counts_path, COUNTS_SCHEMA, batch_id, _newest)
 
     writer = per_day.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint_path
@@ -51,11 +57,5 @@ def daily_counts_stream(
 
 
 def read_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """day, n_revisions, n_titles: each day's row from the latest batch that updated it."""
-    found = complete_outputs(spark, counts_path, "batch")
-    if not found:
-        return spark.createDataFrame([], "day date, n_revisions bigint, n_titles bigint")
-    rows = spark.read.schema("day date, n_revisions long, n_titles long").parquet(*found.values())
-    batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/attempt=[^/]*/[^/]*$", 1).cast("bigint")
-    newest = rows.groupBy("day").agg(F.max(F.struct(batch.alias("batch"), "n_revisions", "n_titles")).alias("last"))
-    return newest.select("day", "last.n_revisions", "last.n_titles")
+    """day, n_revisions, n_titles as counted so far."""
+    return _newest(stored_rows(spark, counts_path, COUNTS_SCHEMA)).drop("batch")

@@ -1,12 +1,9 @@
 """Keep the latest feed revision of every title as the feed streams in.
 
-The per-title pick is a streaming ``max`` over (rev_id, ts_text, links),
-so a late row with a higher id still wins and repeated deliveries change
-nothing.  The state store holds one row per title; in update mode each
-micro-batch emits only the titles it changed, which are written to a
-folder named after the batch id (a replayed batch that already finished
-is not written again).  The current table
-is the greatest row per title over those folders.
+Each micro-batch is reduced to one row per title by a ``max`` over
+(rev_id, ts_text, links), which aggregates map-side, and joins the table's
+change log.  A late row with a higher id still wins, and repeated
+deliveries change nothing.
 """
 
 from __future__ import annotations
@@ -15,30 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.sources.folders import complete_outputs, write_once
+from linkrank.streaming.change_log import add_changes, stored_rows
 from linkrank.streaming.sinks import with_trigger
 
 SNAPSHOT_COLUMNS = ["title", "rev_id", "ts_text", "links"]
 SNAPSHOT_SCHEMA = "title string, rev_id bigint, ts_text string, links array<string>"
 
 
-def _latest(df: DataFrame) -> DataFrame:
+def latest_per_title(df: DataFrame) -> DataFrame:
+    """The row with the highest rev_id of each title."""
     best = F.max(F.struct("rev_id", "ts_text", "links")).alias("_v")
     return df.groupBy("title").agg(best).select("title", "_v.rev_id", "_v.ts_text", "_v.links")
 
 
+def add_feed_rows(batch: DataFrame, snapshot_path: str, number: int) -> None:
+    add_changes(latest_per_title(batch), snapshot_path, SNAPSHOT_SCHEMA, number, latest_per_title)
+
+
 def latest_feed_stream(
     feed: DataFrame, snapshot_path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start maintaining the per-title latest revision of a streaming feed."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, snapshot_path, "batch", batch_id)
-
     writer = (
-        _latest(feed.select(*SNAPSHOT_COLUMNS))
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        feed.select(*SNAPSHOT_COLUMNS)
+        .writeStream.foreachBatch(lambda batch, number: add_feed_rows(batch, snapshot_path, number))
         .option("checkpointLocation", checkpoint_path)
         .queryName("latest_feed")
     )
@@ -46,8 +43,5 @@ def latest_feed_stream(
 
 
 def read_feed_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The current snapshot: one row per title from the updates written so far."""
-    folders = list(complete_outputs(spark, snapshot_path, "batch").values())
-    if not folders:
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return _latest(spark.read.schema(SNAPSHOT_SCHEMA).parquet(*folders))
+    """The current snapshot: one row per title."""
+    return latest_per_title(stored_rows(spark, snapshot_path, SNAPSHOT_SCHEMA))

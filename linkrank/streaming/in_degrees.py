@@ -1,90 +1,58 @@
 """Distinct linking titles per page over the feed's latest revisions, kept incrementally.
 
-A title's newer revision retracts its older links, which a streaming
-aggregation cannot do.  So a stateful operator keyed by title keeps the
-title's latest (rev_id, distinct targets) and emits signed changes: -1
-for each target the new revision drops, +1 for each it adds.  Each batch's
-changes go to a folder named after the batch id; a page's in-degree is
-the sum of its changes.  Groups arrive as an iterator of Arrow batches,
-so a title with very many revisions in one batch is scanned, not held.
+When a title gets a newer revision, its older links stop counting.  So
+each micro-batch first joins the snapshot of latest revisions.  Then the
+titles in it are compared before and after: links they had count -1,
+links they have count +1, and the sums per page that differ from zero
+are added to the counts.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from linkrank.sources.folders import complete_outputs, write_once
+from linkrank.sources.folders import complete_attempt
+from linkrank.streaming.change_log import add_changes, stored_rows
+from linkrank.streaming.feed_snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, add_feed_rows, latest_per_title
 from linkrank.streaming.sinks import with_trigger
 
-# Ship this module's code with the stateful function so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+COUNTS_SCHEMA = "title string, n_sources bigint"
 
-CHANGE_SCHEMA = "title string, dst string, delta int"
-# Targets are link tokens, which never hold white space, so one space joins them safely.
-STATE_SCHEMA = "rev_id long, targets string"
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("title").agg(F.sum("n_sources").alias("n_sources")).where("n_sources != 0")
 
-def link_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed target changes of one title whose latest revision may have moved."""
-    (title,) = key
-    old_id, old_targets = (state.get[0], set(filter(None, state.get[1].split(" ")))) if state.exists else (None, set())
-    best_id, best_links = old_id, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["rev_id"].idxmax()
-        rid = int(pdf.at[i, "rev_id"])
-        if best_id is None or rid > best_id:
-            best_id, links = rid, pdf.at[i, "links"]
-            best_links = [] if links is None else list(links)
-    if best_links is None:
-        return
-    new_targets = {t for t in best_links if t is not None and t != title}
-    state.update((best_id, " ".join(sorted(new_targets))))
-    removed, added = old_targets - new_targets, new_targets - old_targets
-    if removed or added:
-        yield pd.DataFrame(
-            {
-                "title": [title] * (len(removed) + len(added)),
-                "dst": sorted(removed) + sorted(added),
-                "delta": [-1] * len(removed) + [1] * len(added),
-            }
-        )
 
+def _linked(latest: DataFrame, value: int) -> DataFrame:
+    """One row of ``value`` for each distinct target of each title, other than itself."""
+    targets = latest.select(F.col("title").alias("source"), F.explode(F.array_distinct("links")).alias("title"))
+    return targets.where("title != source").select("title", F.lit(value).cast("long").alias("n_sources"))
 
-def in_degree_stream(
-    feed: DataFrame, changes_path: str, checkpoint_path: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Start maintaining in-degree changes from a streaming feed."""
-    changes = (
-        feed.select("title", "rev_id", "links")
-        .groupBy("title")
-        .applyInPandasWithState(link_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, changes_path, "batch", batch_id)
+def count_batch(batch: DataFrame, path: str, number: int) -> None:
+    """Add one micro-batch to the snapshot and to the counts below ``path``."""
+    spark, snapshot_path = batch.sparkSession, f"{path}/latest"
+    add_feed_rows(batch, snapshot_path, number)
+    new = spark.read.schema(SNAPSHOT_SCHEMA).parquet(complete_attempt(spark, snapshot_path, "batch", number))
+    stored = stored_rows(spark, snapshot_path, SNAPSHOT_SCHEMA, before=number)
+    old = latest_per_title(stored.join(new.select("title"), "title", "left_semi"))
+    changes = _summed(_linked(latest_per_title(old.unionByName(new)), 1).unionByName(_linked(old, -1)))
+    add_changes(changes, f"{path}/counts", COUNTS_SCHEMA, number, _summed)
+
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(write).option(
-        "checkpointLocation", checkpoint_path
-    ).queryName("in_degrees")
+def in_degree_stream(feed: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start maintaining the in-degrees of a streaming feed below ``path``."""
+    writer = (
+        feed.select(*SNAPSHOT_COLUMNS)
+        .writeStream.foreachBatch(lambda batch, number: count_batch(batch, path, number))
+        .option("checkpointLocation", checkpoint_path)
+        .queryName("in_degrees")
+    )
     return with_trigger(writer, trigger).start()
 
 
-def read_in_degrees(spark: SparkSession, changes_path: str) -> DataFrame:
+def read_in_degrees(spark: SparkSession, path: str) -> DataFrame:
     """title, n_sources: the pages linked from at least one latest revision."""
-    folders = list(complete_outputs(spark, changes_path, "batch").values())
-    if not folders:
-        return spark.createDataFrame([], "title string, n_sources bigint")
-    sums = spark.read.schema(CHANGE_SCHEMA).parquet(*folders).groupBy("dst").agg(
-        F.sum("delta").cast("bigint").alias("n_sources")
-    )
-    return sums.where(F.col("n_sources") > 0).select(F.col("dst").alias("title"), "n_sources")
+    return _summed(stored_rows(spark, f"{path}/counts", COUNTS_SCHEMA))

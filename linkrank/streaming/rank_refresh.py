@@ -1,12 +1,11 @@
 """Refresh the ranks as feed revisions stream in.
 
-The dump's own snapshot is computed once and stored as the base.  Each
-micro-batch appends its feed rows to a feed log (a folder per batch id,
-written once even if the batch is replayed), merges base and log by the highest rev_id per title
-and re-runs the ranking ('hold', repeated links as weight) into a new
-ranks version named after the batch.  Ranking is a whole-graph job, so
-on a large graph the trigger interval sets how often it is paid; the last
-version always equals ranking the merged snapshot of everything seen.
+The dump's own snapshot is version 0 of the merged snapshot.  Each
+micro-batch merges its feed rows into the version before it by the highest
+rev_id per title, stores the next version, and ranks it ('hold', repeated
+links as weight) into a ranks version named after the batch.  Ranking is a
+whole-graph job, so on a large graph the trigger interval sets how often
+it is paid.  The last ranks always equal ranking everything seen.
 """
 
 from __future__ import annotations
@@ -15,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.operators.feed import upsert_snapshot
+from linkrank.operators.feed import merge_feed
 from linkrank.operators.graph import explode_links
 from linkrank.operators.rank import link_ranks
 from linkrank.plans.pipelines import snapshot
-from linkrank.sources.folders import complete_attempt, complete_outputs, write_once
+from linkrank.sources.folders import complete_attempt, newest_output, write_once
 from linkrank.streaming.sinks import with_trigger
 
 FEED_COLUMNS = ["title", "rev_id", "ts_text", "links"]
-FEED_SCHEMA = "title string, rev_id bigint, ts_text string, links array<string>"
 
 
 def write_base_snapshot(records: DataFrame, base_path: str) -> None:
@@ -31,18 +29,18 @@ def write_base_snapshot(records: DataFrame, base_path: str) -> None:
 
     What a stopped start left unfinished is neither read nor kept to.
     """
-    write_once(snapshot(records), base_path, "version", 0)
+    write_once(snapshot(records).withColumn("source", F.lit("dump")), base_path, "version", 0)
 
 
-def refresh_ranks(spark: SparkSession, base_path: str, feed_log: str, ranks_path: str, version: int, iterations: int) -> None:
-    if complete_attempt(spark, ranks_path, "version", version) is not None:
+def refresh_ranks(batch: DataFrame, snapshot_path: str, ranks_path: str, number: int, iterations: int) -> None:
+    """Merge batch ``number`` into the snapshot and rank it; a replay goes on where the first try stopped."""
+    spark = batch.sparkSession
+    if complete_attempt(spark, ranks_path, "version", number) is not None:
         return
-    base = spark.read.parquet(complete_attempt(spark, base_path, "version", 0))
-    logs = list(complete_outputs(spark, feed_log, "batch").values())
-    fed = spark.read.schema(FEED_SCHEMA).parquet(*logs).select(*FEED_COLUMNS)
-    merged = upsert_snapshot(base, fed)
-    ranks = link_ranks(explode_links(merged), iterations, "hold", distinct=False)
-    write_once(ranks, ranks_path, "version", version)
+    before = spark.read.parquet(complete_attempt(spark, snapshot_path, "version", number))
+    write_once(merge_feed(before, batch), snapshot_path, "version", number + 1)
+    merged = spark.read.parquet(complete_attempt(spark, snapshot_path, "version", number + 1))
+    write_once(link_ranks(explode_links(merged), iterations, "hold", distinct=False), ranks_path, "version", number)
 
 
 def rank_refresh_stream(
@@ -54,22 +52,20 @@ def rank_refresh_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start refreshing ranks from a batch DataFrame of dump records and a streaming feed."""
-    base_path, feed_log, ranks_path = f"{out_path}/base", f"{out_path}/feed", f"{out_path}/ranks"
-    write_base_snapshot(records, base_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.select(*FEED_COLUMNS), feed_log, "batch", batch_id)
-        refresh_ranks(batch.sparkSession, base_path, feed_log, ranks_path, batch_id, iterations)
-
-    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path).queryName(
-        "rank_refresh"
+    snapshot_path, ranks_path = f"{out_path}/snapshot", f"{out_path}/ranks"
+    write_base_snapshot(records, snapshot_path)
+    writer = (
+        feed.select(*FEED_COLUMNS)
+        .writeStream.foreachBatch(lambda batch, number: refresh_ranks(batch, snapshot_path, ranks_path, number, iterations))
+        .option("checkpointLocation", checkpoint_path)
+        .queryName("rank_refresh")
     )
     return with_trigger(writer, trigger).start()
 
 
 def read_current_ranks(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest ranks version: title, rank (empty before the first batch)."""
-    versions = complete_outputs(spark, f"{out_path}/ranks", "version")
-    if not versions:
+    newest = newest_output(spark, f"{out_path}/ranks", "version")
+    if newest is None:
         return spark.createDataFrame([], "title string, rank double")
-    return spark.read.parquet(versions[max(versions)]).select("title", F.col("rank"))
+    return spark.read.parquet(newest[1]).select("title", "rank")

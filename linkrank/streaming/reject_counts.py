@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.revisions import rejected_records
-from linkrank.sources.folders import complete_attempt, numbered_folders, write_once
+from linkrank.sources.folders import newest_output, write_once
 from linkrank.streaming.sinks import with_trigger
 
 COUNTS_SCHEMA = "dump_file string, reason string, n_rejected bigint"
@@ -36,8 +36,5 @@ def reject_counts_stream(
 
 def read_reject_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """dump_file, reason, n_rejected after the latest complete micro-batch."""
-    for number in reversed(numbered_folders(spark, counts_path, "batch")):
-        folder = complete_attempt(spark, counts_path, "batch", number)
-        if folder:
-            return spark.read.schema(COUNTS_SCHEMA).parquet(folder)
-    return spark.createDataFrame([], COUNTS_SCHEMA)
+    newest = newest_output(spark, counts_path, "batch")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(newest[1]) if newest else spark.createDataFrame([], COUNTS_SCHEMA)

@@ -62,9 +62,8 @@ def test_an_unfinished_base_snapshot_is_written_again(spark, data_root, tmp_path
     # Made up for the test: the folder that a start leaves if it stops before writing a row.
     (tmp_path / "base" / "version=0" / "attempt=stopped").mkdir(parents=True)
     write_base_snapshot(records, str(tmp_path / "base"))
-    log = tmp_path / "feed" / "batch=0" / "attempt=a"
-    spark.createDataFrame([], "title string, rev_id bigint, ts_text string, links array<string>").write.parquet(str(log))
-    refresh_ranks(spark, str(tmp_path / "base"), str(tmp_path / "feed"), str(tmp_path / "ranks"), 0, 1)
+    feed = spark.createDataFrame([], "title string, rev_id bigint, ts_text string, links array<string>")
+    refresh_ranks(feed, str(tmp_path / "base"), str(tmp_path / "ranks"), 0, 1)
     assert next((tmp_path / "ranks").rglob("_SUCCESS"))
 
 
