@@ -28,5 +28,6 @@ def _fold(titles: pd.Series) -> pd.Series:
 
 
 def fold(c: Column) -> Column:
-    """Column form of :func:`fold_title`, Arrow-batched."""
-    return _fold(c)
+    """Column form of :func:`fold_title`; only titles beyond ASCII reach Python."""
+    plain = c.rlike(r"^\p{ASCII}*$")
+    return F.when(plain, F.lower(c)).otherwise(_fold(F.when(~plain, c)))

@@ -73,16 +73,13 @@ def duplicate_records(records: DataFrame) -> DataFrame:
 def rev_id_conflicts(revisions: DataFrame) -> DataFrame:
     """(title, rev_id) pairs holding two or more distinct (ts_text, links) contents.
 
-    Only pairs stored at two or more positions can conflict, and they are
-    rare; they are found first from the small (title, rev_id) columns, and
-    only their rows carry their link lists into the grouping by content.
+    Contents are compared by a SHA-256 digest, so link lists never leave
+    the scan and copies are counted map-side, in a single pass.
     """
-    key = ["title", "rev_id"]
-    repeated = revisions.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*key)
-    candidates = revisions.join(repeated, key, "left_semi")
-    versions = candidates.groupBy("title", "rev_id", "ts_text", "links").agg(F.count(F.lit(1)).alias("_positions"))
+    content = F.sha2(F.to_json(F.struct("ts_text", "links")), 256)
+    versions = revisions.groupBy("title", "rev_id", content.alias("_content")).agg(F.count(F.lit(1)).alias("_positions"))
     return (
-        versions.groupBy(*key)
+        versions.groupBy("title", "rev_id")
         .agg(F.count(F.lit(1)).alias("n_versions"), F.sum("_positions").cast("bigint").alias("n_positions"))
         .where(F.col("n_versions") >= 2)
     )

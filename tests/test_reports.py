@@ -7,7 +7,9 @@ import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from linkrank.functions.unicode import fold, fold_title
 from linkrank.plans import duckdb_sql, jobs
 from tests.compare import duckdb_rows
 
@@ -70,3 +72,9 @@ def test_case_variants_match_plain_python(spark, data_root, scale):
     }
     got = {r.title: (r.folded, r.is_article, r.n_mentions) for r in jobs.case_variant_titles_job(spark, str(folder)).collect()}
     assert got == want
+
+
+def test_titles_fold_alike_in_spark_and_in_python(spark):
+    titles = ["Plain_TITLE", "", None, "STRASSE", "Straße", "İ", "Café", "ÉTÉ", "a\nB"]
+    got = spark.createDataFrame([(t,) for t in titles], "t string").select("t", fold(F.col("t")).alias("f")).collect()
+    assert [r.f for r in got] == [fold_title(t) for t in titles]
