@@ -65,3 +65,45 @@ def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
     raw = reader.text(f"{path}/file=*", lineSep=RECORD_SEPARATOR)
     value = strip_ws(F.col("value"))
     return raw.select(F.col("file").alias("dump_file"), value.alias("value")).where(F.col("value") != "")
+
+
+def read_positioned_records(spark: SparkSession, path: str) -> DataFrame:
+    """dump_file, byte_offset, value of every non-blank record that :func:`write_dump_text` wrote.
+
+    byte_offset counts the bytes of the file before the record's first
+    character that isn't white space, so it is the same at every read.
+    Lines are placed within their input split, and splits by the sizes of
+    those before them; no task handles more than a split or a record.
+    """
+    reader = spark.read.schema("value string, file string").option("basePath", path)
+    lines = reader.text(f"{path}/file=*", lineSep="\n").select(
+        F.col("file").alias("dump_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    in_split = Window.partitionBy("dump_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    ends = lines.withColumn("end", F.sum(F.octet_length("value") + 1).over(in_split))
+    # Empty lines separate records; the last one before a line tells which record the line is in.
+    placed = ends.withColumn("gap", F.max(F.when(F.col("value") == "", F.col("end"))).over(in_split))
+    before = Window.partitionBy("dump_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        placed.groupBy("dump_file", "split")
+        .agg(F.max("end").alias("size"), F.max("gap").alias("last_gap"))
+        .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
+        .select("dump_file", "split", "start", F.max(F.col("start") + F.col("last_gap")).over(before).alias("earlier_gap"))
+    )
+    record = F.coalesce(F.col("start") + F.col("gap"), "earlier_gap", F.lit(0)).alias("record")
+    line = F.struct((F.col("start") + F.col("end") - F.octet_length("value") - 1).alias("at"), "value").alias("line")
+    whole = (
+        placed.join(splits, ["dump_file", "split"])
+        .where(F.col("value") != "")
+        .select("dump_file", record, line)
+        .groupBy("dump_file", "record")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .select("dump_file", F.col("lines")[0]["at"].alias("at"), F.array_join("lines.value", "\n").alias("value"))
+    )
+    leading = F.octet_length("value") - F.octet_length(F.regexp_replace("value", r"^\s+", ""))
+    return whole.select("dump_file", (F.col("at") + leading).alias("byte_offset"), strip_ws(F.col("value")).alias("value")).where(
+        F.col("value") != ""
+    )
