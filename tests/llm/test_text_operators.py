@@ -93,6 +93,26 @@ def test_line_chunks_leave_one_copy_of_each_passage(spark, docs, no_docs):
     assert line_chunks.drop_repeated_chunks(no_docs).count() == 0
 
 
+def test_passages_of_short_lines_go_between_any_neighbours(spark):
+    texts, want = [], []
+    for n in range(2, 9):
+        passage = [prose(1000 * n + k, 50 // n + 1 + k % 2) for k in range(n)]
+        passage[-1] += " end"
+        for copy in range(4):
+            above, below = ([prose(9000 + 100 * n + 10 * copy + k, 7 + k) for k in range(i, i + 3)] for i in (0, 3))
+            texts.append("\n".join([*above, *passage, *below]))
+            want.append("\n".join([*above, *passage * (copy == 0), *below]))
+    # Said twice in one document, and a long line with a short one after it.
+    twice = [prose(70 + k, 20) for k in range(3)]
+    tail = [prose(80, 60), prose(81, 5)]
+    texts += ["\n".join([*twice, "between", *twice]), "\n".join(["a", *tail, "b"]), "\n".join(["c", *tail, "d"]), "\n".join(["same words here"] * 40)]
+    want += ["\n".join([*twice, "between"]), texts[-3], "c\nd"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.row.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert [got[k] for k in range(len(want))] == want
+    assert len(got[len(want)].split()) > 50  # one whole copy stays
+
+
 def test_leaks_are_found_exact_and_edited(spark, docs, no_docs):
     rng = random.Random(9)
     item = ["".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(30)]
