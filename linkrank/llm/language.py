@@ -8,8 +8,8 @@ seen there, over that plus their count.  Once trained, the statistics are
 frozen into one table of code lengths, so a text costs one lookup per byte,
 and the language with the shortest code wins.
 
-Training reads a sample of about ``docs_per_language`` whole texts of each
-language; prediction reads every whole text.  A text that is null or has
+Training reads a sample of about ``docs_per_language`` different whole texts
+of each language, however often each is copied; prediction reads every whole text.  A text that is null or has
 no letter is ``und`` with score 0, and so is every text if no language was
 learned.  Of two languages with equal code lengths, the first by name wins.
 """
@@ -105,12 +105,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_
     run.  The counts that reach the driver are bounded by the sample.
     """
     known = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], *[np.zeros(0)] * 3)
-    scale = 1_000_000
-    rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, docs_per_language / n) * scale))])
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < rates[F.col("lang")])
+    top = (1 << 63) - 1
+    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(top, top * docs_per_language // n))])
+    # Copies of one text share its hash, so they are all in the sample or all out of it.
+    sample = known.where(F.shiftrightunsigned(F.xxhash64("text"), 1) <= limits[F.col("lang")]).distinct()
 
     def count(batches):
         for part in slices(batches):

@@ -157,6 +157,14 @@ def test_languages_of_held_out_texts(spark, docs, no_docs):
     assert language.predict_languages(no_docs, model).count() == 0
 
 
+def test_a_much_copied_text_does_not_hide_its_language(spark):
+    texts = [(prose(k, 30), "aa", 1) for k in range(30)] + [(prose(99, 30), "aa", 200_000), ("zu und die", "bb", 1)]
+    table = spark.createDataFrame(texts, "text string, lang string, n int").selectExpr("text", "lang", "explode(sequence(1, n))")
+    model = language.train(table, docs_per_language=20)
+    assert model.languages == ["aa", "bb"]
+    assert model.predict(prose(200, 30))[0] == "aa"
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
