@@ -1,9 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
 Items of a benchmark are a stated query set, searched in every whole text.
-An n-gram of an item is a seed if its words are so rare in the corpus that
-chance hardly ever puts them together; an item always keeps its rarest
-few.  Wherever at least two seeds of an item (one for an item with few)
+Every n-gram of an item is a seed, however common its words are in the
+corpus, so an item that has leaked widely is found as well as any other.
+Wherever at least two seeds of an item (one for an item with few)
 meet a text at about the same offset, the item and that stretch of the
 text are aligned word by word (Smith-Waterman), so edited copies score
 too.  An item leaks into a text if the best score reaches a share of the
@@ -24,13 +24,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkrank.llm.batches import slices
 
 GRAM = 3
-#: A seed's words meet by chance at most this often per word of the corpus.
-CHANCE = 1e-8
+#: An item with fewer seeds is aligned wherever one of them is met.
 LEAST_SEEDS = 4
 #: Matches minus mismatches and gaps, as a share of the item's words.
 MIN_SHARE = 0.5
@@ -62,22 +60,18 @@ def align(item: np.ndarray, part: np.ndarray) -> int:
 class ItemIndex:
     """The seeds of one block of items, looked up by the numbers of their words."""
 
-    def __init__(self, items: list[tuple], share: dict[bytes, float], min_share: float):
+    def __init__(self, items: list[tuple], min_share: float):
         self.ids = [i for i, _ in items]
         words = [plain_words(text) for _, text in items]
         self.number = {w: n for n, w in enumerate(sorted({w for ws in words for w in ws}))}
         self.items = [np.array([self.number[w] for w in ws], np.int64) for ws in words]
         self.min_share = min_share
-        rate = np.array([share.get(w, 0.0) for w in self.number] or [0.0])
         seeds = []
         self.needed = []
         for n, item in enumerate(self.items):
             codes = self._codes(item)
-            chance = rate[item[:-2]] * rate[item[1:-1]] * rate[item[2:]] if len(codes) else np.zeros(0)
-            order = np.argsort(chance, kind="stable")
-            chosen = order[: max(LEAST_SEEDS, int((chance <= CHANCE).sum()))]
-            seeds += [(codes[p], n, p) for p in chosen]
-            self.needed.append(2 if len(chosen) >= LEAST_SEEDS else 1)
+            seeds += [(code, n, place) for place, code in enumerate(codes.tolist())]
+            self.needed.append(2 if len(codes) >= LEAST_SEEDS else 1)
         table = np.array(sorted(seeds), np.int64).reshape(-1, 3)
         self.codes, self.first = np.unique(table[:, 0], return_index=True)
         self.first = np.append(self.first, len(table))
@@ -136,32 +130,9 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
         yield block
 
 
-def _word_shares(docs: DataFrame, text_col: str, items: list[tuple]) -> dict[bytes, float]:
-    """The share of each word of the items among all words of the corpus."""
-    vocabulary = sorted({w for _, text in items for w in plain_words(text)})
-
-    number = {w: n for n, w in enumerate(vocabulary)}
-
-    def count(batches):
-        # The last place counts the words that no item has.
-        totals = np.zeros(len(number) + 1, np.int64)
-        for part in slices(batches):
-            for text in part.column(0).to_pylist():
-                words = plain_words(text)
-                found = np.fromiter(map(number.get, words, repeat(len(number))), np.int64, len(words))
-                np.add.at(totals, found, 1)
-        yield pa.RecordBatch.from_arrays([pa.array([*number, None], pa.binary()), pa.array(totals)], ["word", "n"])
-
-    counts = docs.select(docs[text_col].alias("text")).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n"))
-    found = {None if w is None else bytes(w): n for w, n in counts.collect()}
-    every = max(1, sum(found.values()))
-    found.pop(None, None)
-    return {w: n / every for w, n in found.items()}
-
-
-def _indexes(docs, benchmark, text_col, item_col, item_text_col, min_share) -> Iterator[ItemIndex]:
-    for items in _blocks(benchmark, item_col, item_text_col):
-        yield ItemIndex(items, _word_shares(docs, text_col, items), min_share)
+def _indexes(benchmark: DataFrame, item_col: str, text_col: str, min_share: float) -> Iterator[ItemIndex]:
+    for items in _blocks(benchmark, item_col, text_col):
+        yield ItemIndex(items, min_share)
 
 
 def find_leaks(
@@ -177,7 +148,7 @@ def find_leaks(
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_col].dataType.simpleString()}, score double"
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     found = docs.sparkSession.createDataFrame([], kinds)
-    for index in _indexes(docs, benchmark, text_col, item_col, item_text_col, min_share):
+    for index in _indexes(benchmark, item_col, item_text_col, min_share):
         found = found.unionAll(texts.mapInArrow(_search(index, found.schema), found.schema))
     return found
 
@@ -217,6 +188,6 @@ def drop_leaks(
         return run
 
     kept = docs
-    for index in _indexes(docs, benchmark, text_col, item_col, item_text_col, min_share):
+    for index in _indexes(benchmark, item_col, item_text_col, min_share):
         kept = kept.mapInArrow(without(index, docs.columns.index(text_col)), docs.schema)
     return kept

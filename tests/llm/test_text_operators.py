@@ -127,6 +127,15 @@ def test_leaks_are_found_exact_and_edited(spark, docs, no_docs):
     assert decontaminate.find_leaks(no_docs, items).count() == 0
 
 
+def test_edited_copies_of_a_common_item_are_found(spark):
+    item = [f"word{k}" for k in range(30)]
+    edited = [w if k not in (2, 5) else "other" for k, w in enumerate(item)]
+    table = spark.createDataFrame([(k, " ".join(item)) for k in range(9)] + [(9, " ".join(edited))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert {r.id for r in decontaminate.find_leaks(table, items).collect()} == set(range(10))
+    assert decontaminate.drop_leaks(table, items).count() == 0
+
+
 def test_shards_are_full_gapless_and_move_little(docs, no_docs, spark):
     got = sharding.shard_documents(docs).collect()
     assert {r.doc_id: r.size for r in got} == {i: len((t or "").encode()) + 1 for i, t in enumerate(TEXTS)}
