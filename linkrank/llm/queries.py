@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, language, line_chunks, personal, pieces, quality, sharding, simhash, warc
+from linkrank.llm import decontaminate, language, line_chunks, packing, personal, pieces, quality, sharding, simhash, warc, whitening
 from linkrank.session import fresh_path
 from linkrank.sources.tables import load_table
 
@@ -64,3 +64,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge_quality(load_table(spark, folder, "documents"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(F.col("row.doc_id").alias("doc_id"), *names)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids in training sequences: one row for each piece, with a checksum of its ids."""
+    packed = packing.pack_texts(load_table(spark, folder, "documents"), packing.tokenizer_json())
+    return packed.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight directions of greatest variance, scaled to unit variance."""
+    return whitening.whiten(load_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
