@@ -30,7 +30,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from linkrank.llm.batches import slices
 from linkrank.llm.words import text_of
-from linkrank.session import fresh_path
 
 MIN_WORDS = 6
 MIN_REPEATS = 4
@@ -207,16 +206,13 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     period.  ``collapsed`` is the text without the words that any run holds
     after its first period, joined by single spaces.
     """
-    spark = docs.sparkSession
     kind, id_type = docs.schema[id_col].dataType.simpleString(), to_arrow_type(docs.schema[id_col].dataType)
     text = text_of(docs[text_col])
     texts = docs.select(docs[id_col].alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     runs = _joined(_stretches(texts, kind, id_type)).groupBy("id", "text_hash")
     found = runs.agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
-    # Stored first, so that its size decides whether the texts must be shuffled to meet it.
-    path = fresh_path(spark, "runs")
-    found.write.parquet(path)
-    found = spark.read.schema(found.schema).parquet(path).toDF("run_id", "run_hash", "runs")
+    # Texts and runs meet in the same way at every size.
+    found = found.toDF("run_id", "run_hash", "runs").hint("merge")
     matched = texts.join(found, (F.col("text_hash") == F.col("run_hash")) & F.col("id").eqNullSafe(F.col("run_id")), "left")
     no_runs = F.array().cast(RUNS)
 
