@@ -528,3 +528,17 @@ GROUP BY 1
 EXACT_MENTIONS = _with(_PARSED) + """
 SELECT dst AS title, CAST(count(*) AS BIGINT) AS n_mentions FROM (SELECT unnest(links) AS dst FROM revs_any) GROUP BY dst
 """
+
+
+RELATED_PAGES = _with(_PARSED, _LATEST) + """
+, linked AS (SELECT src, dst FROM pairs WHERE dst IN (SELECT title FROM latest)),
+sizes AS (SELECT dst, count(*) AS n FROM linked GROUP BY dst),
+shared AS (
+  SELECT a.dst AS title, b.dst AS related, count(*) AS n_shared
+  FROM linked a JOIN linked b ON a.src = b.src AND a.dst <> b.dst GROUP BY 1, 2 HAVING count(*) >= 2),
+scored AS (
+  SELECT s.title, s.related, s.n_shared, s.n_shared / (x.n + y.n - s.n_shared) AS score
+  FROM shared s JOIN sizes x ON x.dst = s.title JOIN sizes y ON y.dst = s.related)
+SELECT title, pos, related, n_shared, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY score DESC, related) AS pos FROM scored) WHERE pos <= 10
+"""

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, feed, graph, history, ordering, rank, revisions, stats
+from linkrank.operators import approx, feed, graph, history, ordering, rank, related, revisions, stats
 from linkrank.plans import distances, ingest, pipelines, requests
 from linkrank.session import fresh_path
 from linkrank.sources import dump_text, link_lists as ll, rank_text, tables
@@ -469,3 +469,11 @@ def apply_page_deletions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = fresh_path(spark, "snapshot")
     ingest.upsert_feed_into_snapshot(_records(spark, sf_dir), tables.revision_feed(spark, sf_dir), path)
     return ingest.apply_page_deletions(tables.page_deletions(spark, sf_dir), path)
+
+
+# How pages relate -----------------------------------------------------------------
+
+
+def related_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each article, the ten that most of the same pages link to."""
+    return related.related_pages(_latest(spark, sf_dir), k=10, min_shared=2)

@@ -1,10 +1,16 @@
-"""Metadata-only helpers for output folders: existence and numbered sub-folders."""
+"""Helpers for output folders: stored intermediate tables, existence and numbered sub-folders."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, which cuts its plan and survives lost executors."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
