@@ -37,3 +37,28 @@ def link_history(revisions: DataFrame) -> DataFrame:
     until = F.date_sub(F.lead("day").over(Window.partitionBy("src", "dst").orderBy("day")), 1)
     runs = events.select("src", "dst", F.col("day").alias("first_cutoff"), until.alias("last_cutoff"), "added")
     return runs.where("added").drop("added")
+
+
+#: Days that periods and links are sorted into to meet each other.
+BUCKET_DAYS = 256
+
+
+def links_in_periods(history: DataFrame, periods: DataFrame) -> DataFrame:
+    """period, src, dst, n_days: the links in force during each period, and on how many of its days.
+
+    ``history`` comes from :func:`link_history`; ``periods`` has columns
+    period, first_day and last_day (both included), and periods may overlap.
+    Both are dealt to the buckets of days that they touch and meet there, so
+    no link is compared with a period far from it.  A pair that meets in
+    several buckets counts in the first.
+    """
+    bucket = lambda day: F.floor(F.unix_date(day) / BUCKET_DAYS)
+    valid = periods.where(F.col("first_day") <= F.col("last_day"))
+    span = valid.agg(F.min("first_day").alias("a"), F.max("last_day").alias("b")).first()
+    first, last = F.greatest("first_cutoff", F.lit(span["a"])), F.least("last_cutoff", F.lit(span["b"]))
+    held = history.select("src", "dst", first.alias("held_first"), last.alias("held_last")).where("held_first <= held_last")
+    dealt = lambda df, a, b: df.select("*", F.explode(F.sequence(bucket(a), bucket(b))).alias("bucket"))
+    met = dealt(held, "held_first", "held_last").join(dealt(valid, "first_day", "last_day"), "bucket")
+    start, end = F.greatest("held_first", "first_day"), F.least("held_last", "last_day")
+    days = met.where((start <= end) & (F.col("bucket") == bucket(start)))
+    return days.groupBy("period", "src", "dst").agg(F.sum(F.datediff(end, start) + 1).alias("n_days"))

@@ -542,3 +542,52 @@ scored AS (
 SELECT title, pos, related, n_shared, score FROM (
   SELECT *, row_number() OVER (PARTITION BY title ORDER BY score DESC, related) AS pos FROM scored) WHERE pos <= 10
 """
+
+REVERTED_EDITS = _with(_PARSED) + """
+, one AS (
+  SELECT title, rev_id, links, row_number() OVER (PARTITION BY title ORDER BY rev_id) AS p FROM (
+    SELECT *, row_number() OVER (PARTITION BY title, rev_id ORDER BY ts_text DESC NULLS LAST, links DESC) AS rn
+    FROM revs_any) WHERE rn = 1),
+steps AS (
+  SELECT *, lag(links) OVER (PARTITION BY title ORDER BY p) AS before,
+         max(p) OVER (PARTITION BY title, links ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS same
+  FROM one)
+SELECT s.title, s.rev_id, r.rev_id AS restored_rev_id, s.p - r.p - 1 AS n_undone, len(s.links) AS n_links
+FROM steps s JOIN one r ON r.title = s.title AND r.p = s.same
+WHERE s.p > 1 AND s.links <> s.before
+"""
+
+# Replays every day: the links in force on a day are those of the latest revision before it.
+LINKS_IN_PERIODS = _with(_PARSED) + """
+, days AS (
+  SELECT title, rev_date, arg_max(links, (rev_id, coalesce(ts_text, ''), links)) AS links, max(rev_id) AS rev_id
+  FROM revs_dated GROUP BY title, rev_date),
+newest AS (
+  SELECT title, rev_date, links, rev_id,
+         max(rev_id) OVER (PARTITION BY title ORDER BY rev_date) AS top,
+         lead(rev_date) OVER (PARTITION BY title ORDER BY rev_date) AS until
+  FROM days),
+state AS (
+  SELECT n.title, n.rev_date + 1 AS a, coalesce(n.until, DATE '2100-01-01') AS b, unnest(list_distinct(d.links)) AS dst
+  FROM newest n JOIN days d ON d.title = n.title AND d.rev_id = n.top AND d.rev_date <= n.rev_date),
+years AS (SELECT CAST(y AS VARCHAR) AS period, make_date(y, 1, 1) AS p, make_date(y, 12, 31) AS q FROM range(2002, 2008) t(y))
+SELECT period, title AS src, dst, CAST(sum(least(b, q) - greatest(a, p) + 1) AS BIGINT) AS n_days
+FROM state JOIN years ON a <= q AND b >= p
+WHERE title <> dst AND least(b, q) >= greatest(a, p) GROUP BY ALL
+"""
+
+LINK_CIRCLES = _with(_PARSED, _LATEST).replace("WITH ", "WITH RECURSIVE ", 1) + """
+, linked AS (SELECT src, dst FROM pairs WHERE dst IN (SELECT title FROM latest)),
+reach AS (
+  SELECT title AS a, title AS b FROM latest UNION SELECT r.a, l.dst FROM reach r JOIN linked l ON l.src = r.b),
+circles AS (
+  SELECT x.a AS title, min(x.b) AS circle, count(*) AS n_articles
+  FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a GROUP BY x.a),
+core AS (SELECT circle AS c FROM circles ORDER BY n_articles DESC, circle LIMIT 1)
+SELECT title, circle, n_articles,
+  CASE WHEN circle = c THEN 'core' WHEN EXISTS (SELECT 1 FROM reach WHERE a = title AND b = c) THEN 'in'
+       WHEN EXISTS (SELECT 1 FROM reach WHERE a = c AND b = title) THEN 'out' ELSE 'other' END AS region
+FROM circles, core
+"""
+
+UPDATE_RANKS_WITH_FEED = RANK_WITH_FEED

@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, feed, graph, history, ordering, rank, related, revisions, stats
-from linkrank.plans import distances, ingest, pipelines, requests
+from linkrank.operators import approx, feed, graph, history, ordering, rank, related, reverts, revisions, stats
+from linkrank.plans import circles, distances, hubs, ingest, lost_ranks, pipelines, rank_origins, rank_updates, requests
 from linkrank.session import fresh_path
 from linkrank.sources import dump_text, link_lists as ll, rank_text, tables
 
@@ -477,3 +477,46 @@ def apply_page_deletions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def related_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each article, the ten that most of the same pages link to."""
     return related.related_pages(_latest(spark, sf_dir), k=10, min_shared=2)
+
+
+def link_circles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which articles reach each other by links, and how they lie to the largest such group."""
+    return circles.link_circles(_latest(spark, sf_dir), fresh_path(spark, "circles"))
+
+
+def hubs_and_authorities_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's score as a guide to good pages and as a page that good guides link to, after 20 rounds."""
+    return hubs.hubs_and_authorities(graph.explode_links(_latest(spark, sf_dir)), fresh_path(spark, "hubs"), iterations=20)
+
+
+def lost_ranks_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pages that fall out of the ranking as of 2008-01-01, with the last round that ranks them."""
+    return lost_ranks.lost_ranks(pipelines.snapshot(_records(spark, sf_dir), CUTOFF), fresh_path(spark, "lost-ranks"))
+
+
+def explain_rank_job(spark: SparkSession, sf_dir: str, page: str = START) -> DataFrame:
+    """From which pages the rank of ``page`` as of 2008-01-01 comes, and what each of its linkers sends."""
+    edges = graph.explode_links(pipelines.snapshot(_records(spark, sf_dir), CUTOFF))
+    return rank_origins.explain_rank(edges, page, ITERATIONS, fresh_path(spark, "rank-origins"))
+
+
+def update_ranks_with_feed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ranks of the dump's snapshot, brought up to date after each month of the feed."""
+    path = fresh_path(spark, "rank-updates")
+    return rank_updates.ranks_through_feed(_records(spark, sf_dir), tables.revision_feed(spark, sf_dir), ITERATIONS, path)
+
+
+# Edits over time ------------------------------------------------------------------
+
+
+def reverted_edits_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Edits that restored an earlier state of an article's links."""
+    return reverts.reverted_edits(revisions.parse_revisions(_records(spark, sf_dir), require_date=False, dedupe=False))
+
+
+def links_in_periods_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links in force in each calendar year from 2002 to 2007, and for how many days."""
+    years = [(str(y), dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in range(2002, 2008)]
+    periods = spark.createDataFrame(years, "period string, first_day date, last_day date")
+    revs = revisions.parse_revisions(_records(spark, sf_dir), require_date=True, dedupe=False)
+    return history.links_in_periods(history.link_history(revs), periods)

@@ -52,6 +52,9 @@ EXACT = [
     "iteration_stats",
     "contributions_drop",
     "contributions_hold",
+    "reverted_edits",
+    "links_in_periods",
+    "link_circles",
 ]
 
 # Iterated rankings, keyed by their leading columns, compared within a tolerance.
@@ -68,6 +71,8 @@ RANKED = {
     "rank_with_feed": 1,
     "damped_ranks": 1,
     "top_pages_per_shard": 2,
+    "related_pages": 2,
+    "update_ranks_with_feed": 1,
 }
 
 SCALES = ["sf0.01", "odd"]
