@@ -1,45 +1,75 @@
-"""Benchmark decontamination: n-gram seeds, then local alignment.
-
-Items of a benchmark are a stated query set, searched in every whole text.
-Every n-gram of an item is a seed, however common its words are in the
-corpus, so an item that has leaked widely is found as well as any other.
-Wherever at least two seeds of an item (one for an item with few)
-meet a text at about the same offset, the item and that stretch of the
-text are aligned word by word (Smith-Waterman), so edited copies score
-too.  An item leaks into a text if the best score reaches a share of the
-item's length.
-
-Items are searched in blocks of bounded size, so the index sent to the
-tasks is bounded however large the benchmark is.  Words are runs of
-letters and digits, with A-Z lower-cased.  Null texts and items hold no
-words; items of fewer than three words have no seed and are never found.
+"""Benchmark decontamination: rare n-gram seeds, a join, then local alignment.
+
+The n-grams of a benchmark item are ranked by how many items of the
+benchmark hold them, and in each stretch of the item the rarer half become
+its seeds.  So stock phrases of questions ("which of the following") are no
+seeds, and how often the corpus repeats an item makes no difference.
+
+Texts are cut down to the passages around n-grams that may be seeds, and
+the n-grams found there are joined with the seeds.  Where enough different
+seeds of an item meet a passage at about the same offset, item and passage
+are aligned word by word (Smith-Waterman), so edited copies score too.  An
+item leaks into a text if the best score reaches a share of its length.
+
+The filter sent to all tasks has a fixed size, however large the benchmark
+is; false hits end at the join.  Words are runs of letters and digits in
+lower case.  Null texts and items hold no words.  Items of fewer than three
+words say too little to be told from chance and are never found.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 from collections.abc import Iterator
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from linkrank.llm.batches import slices
+from linkrank.session import fresh_path
+from linkrank.sources.folders import stored
 
 GRAM = 3
-#: An item with fewer seeds is aligned wherever one of them is met.
-LEAST_SEEDS = 4
+#: Stretches of an item's n-grams, each of which gives its rarer half as seeds.
+STRETCH = 6
+#: An item with fewer seeds is aligned wherever one of them is met; others need two.
+LEAST_SEEDS = 3
 #: Matches minus mismatches and gaps, as a share of the item's words.
 MIN_SHARE = 0.5
-#: Items searched in one pass; also bounds the vocabulary, so that three word numbers fit 63 bits.
-BLOCK_ITEMS = 20_000
+#: The filter of n-grams has 2^SIEVE_BITS bits.
+SIEVE_BITS = 24
+#: Words whose hashes a task remembers.
+REMEMBERED = 300_000
 
-_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_WORD = re.compile(r"[^\W_]+")
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_FOLD).split()
+class _Hashes(dict):
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+
+_HASHES = _Hashes()
+
+
+def plain_words(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
+
+
+def gram_hashes(words: list[str]) -> np.ndarray:
+    """A hash for each three words in a row."""
+    h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    if len(h) < GRAM:
+        return np.zeros(0, np.int64)
+    mixed = (h[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ h[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) ^ h[2:]
+    return (mixed * np.uint64(0x165667B19E3779F9)).view(np.int64)
 
 
 def align(item: np.ndarray, part: np.ndarray) -> int:
@@ -57,82 +87,96 @@ def align(item: np.ndarray, part: np.ndarray) -> int:
     return best
 
 
-class ItemIndex:
-    """The seeds of one block of items, looked up by the numbers of their words."""
-
-    def __init__(self, items: list[tuple], min_share: float):
-        self.ids = [i for i, _ in items]
-        words = [plain_words(text) for _, text in items]
-        self.number = {w: n for n, w in enumerate(sorted({w for ws in words for w in ws}))}
-        self.items = [np.array([self.number[w] for w in ws], np.int64) for ws in words]
-        self.min_share = min_share
-        seeds = []
-        self.needed = []
-        for n, item in enumerate(self.items):
-            codes = self._codes(item)
-            seeds += [(code, n, place) for place, code in enumerate(codes.tolist())]
-            self.needed.append(2 if len(codes) >= LEAST_SEEDS else 1)
-        table = np.array(sorted(seeds), np.int64).reshape(-1, 3)
-        self.codes, self.first = np.unique(table[:, 0], return_index=True)
-        self.first = np.append(self.first, len(table))
-        self.places = table[:, 1:]
-
-    def _codes(self, numbers: np.ndarray) -> np.ndarray:
-        """One code for each three words in a row; negative if one of them is in no item."""
-        if len(numbers) < GRAM:
-            return np.zeros(0, np.int64)
-        a, b, c = numbers[:-2], numbers[1:-1], numbers[2:]
-        size = len(self.number)
-        return np.where((a < 0) | (b < 0) | (c < 0), -1, (a * size + b) * size + c)
-
-    def leaks(self, text: str | None) -> list[tuple]:
-        """(item id, score as a share of the item's words) for each item found in the text."""
-        words = plain_words(text)
-        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
-        codes = self._codes(numbers)
-        if not len(codes) or not len(self.codes):
-            return []
-        known = np.flatnonzero(codes >= 0)
-        at = np.minimum(np.searchsorted(self.codes, codes[known]), len(self.codes) - 1)
-        offsets = defaultdict(list)
-        hits = self.codes[at] == codes[known]
-        for place, seed in zip(known[hits].tolist(), at[hits].tolist(), strict=True):
-            for item, start in self.places[self.first[seed] : self.first[seed + 1]]:
-                offsets[int(item)].append(place - int(start))
-        found = []
-        for item, starts in offsets.items():
-            score = self._best(item, sorted(starts), numbers)
-            if score >= self.min_share:
-                found.append((self.ids[item], score))
-        return found
+def best_share(item: list[str], passage: list[str], hits: list[tuple[int, int]], needed: int) -> float:
+    """The best score of the item in the passage, as a share of its words.
+
+    ``hits`` are (offset of the item in the passage, seed) for each seed met.
+    Each run of nearby offsets with enough different seeds is aligned once.
+    """
+    number: dict[str, int] = {}
+    words = np.array([number.setdefault(w, len(number)) for w in item])
+    text = np.array([number.get(w, -1) for w in passage])
+    margin = len(words) // 2 + 1
+    hits, best, first = sorted(hits), 0, 0
+    for k in range(1, len(hits) + 1):
+        if k < len(hits) and hits[k][0] - hits[k - 1][0] <= margin:
+            continue
+        if len({seed for _, seed in hits[first:k]}) >= needed:
+            best = max(best, align(words, text[max(0, hits[first][0] - margin) : hits[k - 1][0] + len(words) + margin]))
+            if best == len(words):
+                break
+        first = k
+    return best / len(words)
 
-    def _best(self, item: int, starts: list[int], numbers: np.ndarray) -> float:
-        """Align the item once for each run of nearby offsets that has enough seeds."""
-        words = self.items[item]
-        margin = len(words) // 2 + 1
-        best, first = 0, 0
-        for k in range(1, len(starts) + 1):
-            if k < len(starts) and starts[k] - starts[k - 1] <= margin:
-                continue
-            if k - first >= self.needed[item]:
-                part = numbers[max(0, starts[first] - margin) : starts[k - 1] + len(words) + margin]
-                best = max(best, align(words, part))
-                if best == len(words):
-                    break
-            first = k
-        return best / len(words)
 
+def item_seeds(items: DataFrame) -> DataFrame:
+    """number, place, gram, needed, size for the seeds of each item (number, text)."""
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple]]:
-    """The items, in blocks that the driver holds one at a time."""
-    rows = benchmark.select(item_col, text_col).toLocalIterator()
-    while block := [tuple(r) for r in islice(rows, BLOCK_ITEMS)]:
-        yield block
+    def run(batches):
+        for part in slices(batches):
+            for number, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                words = plain_words(text)
+                grams = gram_hashes(words)
+                n = len(grams)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * n, pa.int64()), pa.array(np.arange(n)), pa.array(grams), pa.array([len(words)] * n, pa.int64())],
+                    ["number", "place", "gram", "size"],
+                )
+
+    grams = items.mapInArrow(run, "number bigint, place bigint, gram bigint, size bigint")
+    holders = grams.groupBy("gram").agg(F.count_distinct("number").alias("holders"))
+    stretch = Window.partitionBy("number", F.floor(F.col("place") / STRETCH))
+    ranked = grams.join(holders, "gram").select(
+        "*", F.row_number().over(stretch.orderBy("holders", "place")).alias("rank"), F.count(F.lit(1)).over(stretch).alias("grams")
+    )
+    kept = ranked.where(2 * F.col("rank") <= F.col("grams") + 1)
+    needed = F.when(F.count(F.lit(1)).over(Window.partitionBy("number")) >= LEAST_SEEDS, 2).otherwise(1)
+    return kept.select("number", "place", "gram", needed.alias("needed"), "size")
+
+
+def _sieve(seeds: DataFrame) -> np.ndarray:
+    """One bit for the first bits of each seed's hash, so at most 2^SIEVE_BITS numbers reach the driver."""
+    found = seeds.select(F.shiftrightunsigned("gram", 64 - SIEVE_BITS).cast("int").alias("bit")).distinct().toArrow()
+    bits = np.zeros(1 << SIEVE_BITS, bool)
+    bits[found.column("bit").to_numpy()] = True
+    return np.packbits(bits)
+
+
+def _spans(hits: np.ndarray, reach: int, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(first word, end, hits inside) of the passages that reach so far around the hits."""
+    for group in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
+        yield max(0, int(group[0]) - reach), min(size, int(group[-1]) + GRAM + reach), group
+
+
+def _passages(texts: DataFrame, seeds: DataFrame, id_type: pa.DataType) -> DataFrame:
+    """id, words, hits (place and gram) of every passage that may hold seeds."""
+    spark = texts.sparkSession
+    longest = seeds.agg(F.max("size")).first()[0] or 0
+    # An item found at a hit lies within twice its length around it, edits included.
+    shared, reach = spark.sparkContext.broadcast(_sieve(seeds)), 2 * longest
+    hit = pa.struct([("at", pa.int64()), ("gram", pa.int64())])
 
+    def run(batches):
+        sieve = shared.value
+        for part in slices(batches):
+            rows = []
+            for k, text in enumerate(part.column(1).to_pylist()):
+                words = plain_words(text)
+                grams = gram_hashes(words)
+                bit = grams.view(np.uint64) >> np.uint64(64 - SIEVE_BITS)
+                hits = np.flatnonzero(sieve[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
+                if len(hits):
+                    for first, end, inside in _spans(hits, reach, len(words)):
+                        found = [{"at": at - first, "gram": gram} for at, gram in zip(inside.tolist(), grams[inside].tolist(), strict=True)]
+                        rows.append((k, " ".join(words[first:end]), found))
+            if rows:
+                k, words, found = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(k)).cast(id_type), pa.array(words), pa.array(found, pa.list_(hit))], ["id", "words", "hits"]
+                )
 
-def _indexes(benchmark: DataFrame, item_col: str, text_col: str, min_share: float) -> Iterator[ItemIndex]:
-    for items in _blocks(benchmark, item_col, text_col):
-        yield ItemIndex(items, min_share)
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"id {kind}, words string, hits array<struct<at:bigint,gram:bigint>>")
 
 
 def find_leaks(
@@ -144,29 +188,33 @@ def find_leaks(
     item_text_col: str = "text",
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """id, item, score: each benchmark item found in each document."""
-    kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_col].dataType.simpleString()}, score double"
+    """id, item, score: each benchmark item found under each document id, with its best score."""
+    folder = fresh_path(docs.sparkSession, "leaks")
+    number = F.monotonically_increasing_id().alias("number")
+    items = stored(benchmark.select(number, benchmark[item_text_col].alias("text"), benchmark[item_col].alias("item")), f"{folder}/items")
+    seeds = stored(item_seeds(items.select("number", "text")), f"{folder}/seeds")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    found = docs.sparkSession.createDataFrame([], kinds)
-    for index in _indexes(benchmark, item_col, item_text_col, min_share):
-        found = found.unionAll(texts.mapInArrow(_search(index, found.schema), found.schema))
-    return found
-
-
-def _search(index: ItemIndex, schema):
-    from pyspark.sql.pandas.types import to_arrow_schema
+    id_type = to_arrow_type(docs.schema[id_col].dataType)
+    passages = stored(_passages(texts, seeds, id_type).select(F.monotonically_increasing_id().alias("passage"), "*"), f"{folder}/passages")
+    met = passages.select("passage", F.inline("hits")).join(seeds, "gram").groupBy("passage", "number", "needed").agg(
+        F.collect_list(F.struct((F.col("at") - F.col("place")).alias("offset"), F.col("place").alias("seed"))).alias("hits"),
+        F.count_distinct("place").alias("seeds"),
+    )
+    likely = met.where(F.col("seeds") >= F.col("needed"))
+    pairs = likely.join(passages.select("passage", "id", "words"), "passage").join(items, "number")
 
     def run(batches):
         for part in slices(batches):
-            rows = [
-                {"id": i, "item": item, "score": score}
-                for i, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                for item, score in index.leaks(text)
+            columns = (part.column(k).to_pylist() for k in range(2, 6))
+            scores = [
+                best_share(plain_words(text), words.split(" "), [(h["offset"], h["seed"]) for h in hits], needed)
+                for text, words, hits, needed in zip(*columns, strict=True)
             ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(scores, pa.float64())], ["id", "item", "score"])
 
-    return run
+    kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_col].dataType.simpleString()}, score double"
+    scored = pairs.select("id", "item", "text", "words", "hits", "needed").mapInArrow(run, kinds)
+    return scored.where(F.col("score") >= min_share).groupBy("id", "item").agg(F.max("score").alias("score"))
 
 
 def drop_leaks(
@@ -177,17 +225,10 @@ def drop_leaks(
     item_text_col: str = "text",
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """The rows of ``docs`` in whose text no benchmark item is found; nothing is shuffled."""
-
-    def without(index: ItemIndex, place: int):
-        def run(batches):
-            for part in slices(batches):
-                clean = [not index.leaks(t) for t in part.column(place).to_pylist()]
-                yield part.filter(pa.array(clean, pa.bool_()))
-
-        return run
-
-    kept = docs
-    for index in _indexes(benchmark, item_col, item_text_col, min_share):
-        kept = kept.mapInArrow(without(index, docs.columns.index(text_col)), docs.schema)
-    return kept
+    """The rows of ``docs`` in whose text no benchmark item is found, whatever their ids."""
+    digest = F.sha2(docs[text_col], 256)
+    texts = docs.select(digest.alias("digest"), docs[text_col].alias("text"))
+    leaks = find_leaks(texts, benchmark, "digest", "text", item_col, item_text_col, min_share)
+    # Texts and leaks meet in the same way at every size.
+    gone = leaks.select(F.col("id").alias("leaked_digest")).distinct().hint("merge")
+    return docs.join(gone, digest == F.col("leaked_digest"), "left_anti")
