@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame
 from linkrank.llm.batches import slices
 
 SPACE = "▁"
-#: Words and pairs remembered in a task; beyond that, they are worked out again.
+#: Words and pairs remembered in a task, and the longest word; beyond that, they are worked out again.
 REMEMBERED = 300_000
+LONGEST_WORD = 64
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -50,10 +51,12 @@ class _Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> tuple:
-        if len(self) >= REMEMBERED:
-            self.clear()
         ids = tuple(self.encode(SPACE + word))
-        self[word] = found = (ids, ",".join(map(str, ids)))
+        found = (ids, ",".join(map(str, ids)))
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
 
@@ -113,13 +116,14 @@ class PieceEncoder:
         at, before, piece = 0, -1, None
         while at < size:
             if piece is None:
-                end, piece = next(longest(word, at), (-1, -1))
-                if end + 1 - lengths[piece] != at:  # a character without a piece, which none reaches across
+                end, piece = next(longest(word, at), (size - 1, -1))
+                start = end + 1 - lengths[piece]
+                if start != at:  # characters without a piece, which none reaches across
                     done += ids
-                    done += [self.bytes[b] for b in word[at].encode()]
-                    ids, before, piece = [], -1, None
-                    at += 1
-                    continue
+                    done += [self.bytes[b] for b in word[at:start].encode()]
+                    ids, before, at = [], -1, start
+                    if piece < 0:
+                        break
             while piece >= 0:
                 if not failed[at + lengths[piece]] and (
                     before < 0 or (fit := fits.get((before, piece))) or (fit is None and self._fit(before, piece))

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ def test_pieces_equal_the_library(spark):
     assert pieces.encoding_digests(table.limit(0), pieces.model_bytes()).count() == 0
 
 
+def test_characters_without_a_piece_take_linear_time():
+    encoder = pieces.PieceEncoder(pieces.model_bytes())
+    rng = random.Random(2)
+    rare = [chr(c) for c in range(0x3400, 0x4D00) if chr(c) not in encoder.ids]
+    for text in ["".join(rng.choices(rare, k=100_000)), "".join(rng.choices([*rare[:9], "a", "the", "中"], k=30_000))]:
+        start = time.process_time()
+        ids = encoder.encode(text)
+        assert time.process_time() - start < 5
+        assert ids == encoder.library.encode(text)
+    assert all(len(word) <= pieces.LONGEST_WORD for word in encoder.words)
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     pages = [(1, "http://a/ b", "<p>same"), (2, None, "<p>same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 200_000), (6, "u", "\r\n\r\n")]
     table = spark.createDataFrame([(*p, 0) for p in pages], "page_id bigint, url string, html string, refers_to int")
