@@ -120,6 +120,39 @@ def rejected_records(records: DataFrame, require_date: bool = True) -> DataFrame
     return rows.dropDuplicates(["dump_file", "byte_offset"])
 
 
+TYPED_COLUMNS = [*REVISION_COLUMNS, "reason", "value", "n_lines", "payload_bytes"]
+
+
+def typed_records(records: DataFrame, require_date: bool = True) -> DataFrame:
+    """Every record, accepted or not, in one parse; for jobs that store it and draw several outputs from it.
+
+    ``reason`` is null for accepted records and 'blank' for blank ones;
+    ``value`` is kept for rejected records only.  n_lines and payload_bytes
+    (the id token, a space and the stripped link line) are for statistics.
+    """
+    parsed = _layout(records, require_date)
+    payload = F.octet_length("_rev_token") + 1 + F.octet_length(strip_ws(F.get(lines(F.col("_body")), 3)))
+    return parsed.select(
+        *REVISION_COLUMNS,
+        F.when(F.col("_body") == "", F.lit("blank")).otherwise(F.col("reason")).alias("reason"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.col("_n_lines").alias("n_lines"),
+        payload.alias("payload_bytes"),
+    )
+
+
+def accepted_of(typed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """What :func:`parse_revisions` returns, from stored :func:`typed_records`."""
+    rows = typed.where("reason is null").select(*REVISION_COLUMNS)
+    return rows.dropDuplicates(["dump_file", "byte_offset"]) if dedupe else rows
+
+
+def rejected_of(typed: DataFrame) -> DataFrame:
+    """What :func:`rejected_records` returns, from stored :func:`typed_records`."""
+    rows = typed.where("reason <> 'blank'").select("dump_file", "byte_offset", "value", "reason")
+    return rows.dropDuplicates(["dump_file", "byte_offset"])
+
+
 def blank_records(records: DataFrame) -> DataFrame:
     """Record positions that are empty after stripping white space."""
     return records.where(_blank(F.col("value"))).select("dump_file", "byte_offset").distinct()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import lines, strip_ws
-from linkrank.operators.revisions import _layout
+from linkrank.functions.text import strip_ws
+from linkrank.operators.revisions import typed_records
 
 
 def ingest_stats(records: DataFrame) -> DataFrame:
@@ -17,27 +17,19 @@ def ingest_stats(records: DataFrame) -> DataFrame:
     position count once: the narrow per-position figures are de-duplicated
     before the single global aggregation.
     """
-    parsed = _layout(records, require_date=False)
-    status = (
-        F.when(F.col("_body") == "", F.lit("blank"))
-        .when(F.col("reason").isNull(), F.lit("accepted"))
-        .otherwise(F.lit("rejected"))
-    )
-    payload = F.octet_length(F.col("_rev_token")) + 1 + F.octet_length(strip_ws(F.get(lines(F.col("_body")), 3)))
-    per_position = parsed.select(
-        "dump_file",
-        "byte_offset",
-        status.alias("status"),
-        F.size(lines(F.col("_body"))).alias("n_lines"),
-        payload.alias("payload"),
-    ).dropDuplicates(["dump_file", "byte_offset"])
-    ok = F.col("status") == "accepted"
+    return stats_of(typed_records(records, require_date=False))
+
+
+def stats_of(typed: DataFrame) -> DataFrame:
+    """:func:`ingest_stats` from typed records."""
+    per_position = typed.select("dump_file", "byte_offset", "reason", "n_lines", "payload_bytes").dropDuplicates(["dump_file", "byte_offset"])
+    ok, blank = F.col("reason").isNull(), F.col("reason") == "blank"
     return per_position.agg(
         F.count_if(ok).alias("n_records"),
         F.coalesce(F.sum(F.when(ok, F.col("n_lines"))), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.sum(F.when(ok, F.col("payload"))), F.lit(0)).cast("bigint").alias("n_payload_bytes"),
-        F.count_if(F.col("status") == "rejected").alias("n_rejected"),
-        F.count_if(F.col("status") == "blank").alias("n_blank"),
+        F.coalesce(F.sum(F.when(ok, F.col("payload_bytes"))), F.lit(0)).cast("bigint").alias("n_payload_bytes"),
+        F.count_if(~ok & ~blank).alias("n_rejected"),
+        F.count_if(blank).alias("n_blank"),
     )
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.feed import feed_revisions, merge_feed, without_deleted
-from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
-from linkrank.operators.stats import ingest_stats
+from linkrank.operators.revisions import REVISION_COLUMNS, accepted_of, parse_revisions, rejected_of, rejected_records, typed_records
+from linkrank.operators.stats import stats_of
 from linkrank.plans.pipelines import snapshot
-from linkrank.sources.folders import complete_attempt, newest_output, path_exists, write_once
+from linkrank.session import fresh_path
+from linkrank.sources.folders import complete_attempt, newest_output, path_exists, stored, write_once
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,13 +46,15 @@ def ingest_dump(
     """Accepted rows to ``revisions_path``, rejects with reasons to ``quarantine_path``.
 
     Dates are not required; a bad or missing timestamp is kept with a null
-    rev_date.  Returns the revisions table as written.
+    rev_date.  The dump is parsed once, into a stored table that all outputs
+    are drawn from.  Returns the revisions table as written.
     """
     spark = records.sparkSession
-    parse_revisions(records, require_date=False).write.parquet(revisions_path)
-    rejected_records(records, require_date=False).write.parquet(quarantine_path)
+    typed = stored(typed_records(records, require_date=False), fresh_path(spark, "typed"))
+    accepted_of(typed).write.parquet(revisions_path)
+    rejected_of(typed).write.parquet(quarantine_path)
     if stats_path:
-        ingest_stats(records).write.parquet(stats_path)
+        stats_of(typed).write.parquet(stats_path)
     return spark.read.parquet(revisions_path).select(*REVISION_COLUMNS)
 
 

@@ -284,9 +284,10 @@ def rank_text_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     state = requests.saved_state(tables.rank_checkpoints(spark, sf_dir), run_id, k)
     path = fresh_path(spark, "rank-text")
     rank_text.write_ranks(state, path, " ", ordering.rank_order("rank"))
-    lines = rank_text.rank_lines(state, " ")
-    ordered = ordering.with_position(lines.join(state, "title"), ordering.rank_order("rank"))
-    return ordered.select("pos", "line")
+    # Only what the files hold is returned; titles hold no spaces.
+    written = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), F.substring_index("value", " ", 1).alias("title"))
+    ranked = written.select("line", "title", F.substring_index("line", " ", -1).cast("double").alias("rank"))
+    return ordering.with_position(ranked, ordering.rank_order("rank")).select("pos", "line")
 
 
 def checkpoint_validation_job(spark: SparkSession, sf_dir: str) -> DataFrame:

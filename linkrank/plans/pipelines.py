@@ -25,13 +25,17 @@ from linkrank.operators.graph import explode_links
 from linkrank.operators.ordering import order_ranks, rank_order
 from linkrank.operators.rank import RoundRule, iterate_ranks, link_ranks, rank_graph
 from linkrank.operators.revisions import (
+    accepted_of,
     latest_per_cutoff,
     latest_revisions,
     parse_revisions,
-    rejected_records,
+    rejected_of,
     revisions_before,
     to_cutoff,
+    typed_records,
 )
+from linkrank.session import fresh_path
+from linkrank.sources.folders import stored
 from linkrank.sources.link_lists import link_list_rejects, read_link_lists, write_link_lists
 from linkrank.sources.rank_text import write_ranks
 
@@ -48,9 +52,16 @@ def snapshot(records: DataFrame, cutoff: dt.date | str | None = None) -> DataFra
     return latest_revisions(revisions_before(revs, cutoff))
 
 
-def quarantine(records: DataFrame, path: str, require_date: bool) -> None:
-    """Write the rejected records with their reasons as a parquet table."""
-    rejected_records(records, require_date).write.parquet(path)
+def parse_for_outputs(records: DataFrame, require_date: bool, quarantine_path: str | None) -> DataFrame:
+    """Accepted revisions; rejected records go to ``quarantine_path`` with their reasons.
+
+    With a quarantine, the dump is parsed once into a stored table that both draw from.
+    """
+    if not quarantine_path:
+        return parse_revisions(records, require_date, dedupe=False)
+    typed = stored(typed_records(records, require_date), fresh_path(records.sparkSession, "typed"))
+    rejected_of(typed).write.parquet(quarantine_path)
+    return accepted_of(typed, dedupe=False)
 
 
 def rank_as_of(
@@ -63,9 +74,9 @@ def rank_as_of(
 ) -> DataFrame:
     """Ranks of the simple link graph before ``cutoff``, by rank descending then title."""
     day = to_cutoff(cutoff)
-    if quarantine_path:
-        quarantine(records, quarantine_path, require_date=True)
-    ranks = link_ranks(explode_links(snapshot(records, day)), iterations, "drop", distinct=True, state_dir=state_dir)
+    revs = parse_for_outputs(records, True, quarantine_path)
+    snap = latest_revisions(revisions_before(revs, day))
+    ranks = link_ranks(explode_links(snap), iterations, "drop", distinct=True, state_dir=state_dir)
     if output_path:
         write_ranks(ranks, output_path, " ", rank_order("rank"))
     return order_ranks(ranks, "rank")
@@ -85,10 +96,9 @@ def rank_latest(
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    if quarantine_path:
-        quarantine(records, quarantine_path, require_date=False)
-    snap = snapshot(records)
+    snap = latest_revisions(parse_for_outputs(records, False, quarantine_path))
     if link_list_path:
+        snap = stored(snap, fresh_path(records.sparkSession, "snapshot"))
         write_link_lists(snap, link_list_path)
     graph = rank_graph(explode_links(snap), distinct=False)
     # Every round is kept only when the caller asks for the rounds.
