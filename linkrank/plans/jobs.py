@@ -15,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, feed, graph, history, ordering, rank, related, reverts, revisions, stats
-from linkrank.plans import circles, distances, hubs, ingest, lost_ranks, pipelines, rank_origins, rank_updates, requests
+from linkrank.operators import approx, feed, graph, history, ordering, rank, related, reverts, revisions, stats, suggestions
+from linkrank.plans import circles, distances, hubs, ingest, lost_ranks, pipelines, rank_origins, rank_updates, recovery, requests
 from linkrank.session import fresh_path
 from linkrank.sources import dump_text, link_lists as ll, rank_text, tables
+from linkrank.sources.folders import stored
 
 # Standard parameters of the jobs.
 CUTOFF = dt.date(2008, 1, 1)
@@ -521,3 +522,16 @@ def links_in_periods_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     periods = spark.createDataFrame(years, "period string, first_day date, last_day date")
     revs = revisions.parse_revisions(_records(spark, sf_dir), require_date=True, dedupe=False)
     return history.links_in_periods(history.link_history(revs), periods)
+
+
+def recover_quarantined_records_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revisions of dump files with Windows line ends, which were quarantined as one record each."""
+    out = fresh_path(spark, "recovery")
+    rejected = revisions.rejected_records(_records(spark, sf_dir), require_date=False)
+    return recovery.recover_quarantined(rejected, f"{out}/revisions", f"{out}/quarantine")
+
+
+def search_suggestions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the ten best articles for every beginning of a title, and return the table."""
+    ranks, path = pipelines.rank_latest(_records(spark, sf_dir), ITERATIONS), fresh_path(spark, "suggestions")
+    return stored(suggestions.search_suggestions(_latest(spark, sf_dir), ranks, k=10), path)
