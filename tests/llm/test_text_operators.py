@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -218,3 +221,44 @@ def test_personal_data_equals_plain_patterns(spark, no_docs):
         assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
         assert set(filter(None, base.split(","))) <= set(r.spans.split(","))
     assert personal.span_report(no_docs).count() == 0
+
+
+def test_texts_full_of_personal_data_take_linear_time(spark):
+    # Made up for the test: nobody has these addresses and numbers.
+    texts = ["write to é@b.com, " * 100_000, "joe [at] mail [dot] com or ann@b.com, " * 3000]
+    start = time.monotonic()
+    got = {r.doc_id: r for r in personal.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert time.monotonic() - start < 60
+    for i, text in enumerate(texts):
+        assert got[i].base_sha256 == hashlib.sha256(_base(text).encode()).hexdigest()
+
+
+def test_votes_are_weighed_by_estimated_reliability():
+    """One labeler is right 95 times in 100 and two are right 65 times; they err independently."""
+    right = dict(zip(personal.VOTES, (0.95, 0.65, 0.65), strict=True))
+    cells = []
+    for votes in itertools.product((1, -1), repeat=3):
+        cell = dict(zip(personal.VOTES, votes, strict=True))
+        true = math.prod(right[k] if v > 0 else 1 - right[k] for k, v in cell.items())
+        false = math.prod(right[k] if v < 0 else 1 - right[k] for k, v in cell.items())
+        cells.append(cell | {"usual_length": 0, "address": 0, "n": round(50_000 * (true + false)), "truth": true / (true + false)})
+    likely = personal.estimate_votes(cells)
+    for cell, p in zip(cells, likely, strict=True):
+        assert abs(p - cell["truth"]) < 0.1, cell
+    # The reliable labeler wins against both others, where a majority would not let it.
+    weights = personal.train_classifier(cells, likely)
+    for cell in cells:
+        score = weights["always"] + sum(weights[k] * cell[k] for k in personal.VOTES)
+        assert (score > 0) == (cell["by_pattern"] > 0)
+
+
+def test_learned_spans_tell_numbers_to_call_from_other_numbers(spark):
+    # Made up for the test: numbers with 555-01 are reserved for fiction.
+    calls = [f"please call (212) 555-01{k:02} today" for k in range(40)]
+    pages = [f"see page 1999 200 {k + 300} of it" for k in range(40)]
+    mails = [f"write to joe{k} [at] mail [dot] com now" for k in range(20)]
+    table = spark.createDataFrame(list(enumerate(calls + pages + mails)), "doc_id bigint, text string")
+    got = {r.doc_id: r.spans for r in personal.span_report(table).collect()}
+    assert {got[k] for k in range(40)} == {"phone:12:26"}
+    assert {got[k] for k in range(40, 80)} == {""}
+    assert all(got[k].startswith("email:9:") for k in range(80, 100))
