@@ -11,7 +11,8 @@ writer; after longer members the NUL is padding, which gzip readers skip.
 
 The reader decompresses each archive step by step and frames records by
 their Content-Length.  An archive reaches its task as one value, so files
-stay well under 2 GB; ``records_per_file`` bounds those written here.
+must stay well under 2 GB.  Those written here close once they hold
+``file_bytes``: each task numbers its files, and each number has a folder.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from linkrank.llm.batches import slices
 from linkrank.llm.words import text_of
 
 STEP = 1 << 16
-RECORDS_PER_FILE = 20_000
+FILE_BYTES = 128 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:x-page:"
 
@@ -76,27 +77,30 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
     least_bytes: int = 0,
-    records_per_file: int = RECORDS_PER_FILE,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write a record for every page below ``path``, which must not exist yet."""
+    """Write a record for every page below ``path``, which must not exist yet.
+
+    An archive holds ``file_bytes`` at most, or else a single record.
+    """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
+        file = size = 0
         for part in slices(batches):
-            members = []
+            members, files = [], []
             for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 member = _member(page_id, url, (html or "").encode(), refers_to, date)
+                if size and size + len(member) + 1 > file_bytes:
+                    file, size = file + 1, 0
+                size += len(member) + 1
                 members.append(member[:-1] if member[-1] == 0 else member)
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+                files.append(file)
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array(files, pa.int32())], ["member", "file"])
 
     rows = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"))
-    records = rows.join(revisits(pages, id_col, html_col, least_bytes), "id", "left").mapInArrow(run, "member binary")
-    (
-        records.select(F.col("member").cast("string"))
-        .write.option("lineSep", "\0")
-        .option("maxRecordsPerFile", records_per_file)
-        .text(path)
-    )
+    records = rows.join(revisits(pages, id_col, html_col, least_bytes), "id", "left").mapInArrow(run, "member binary, file int")
+    records.select(F.col("member").cast("string"), "file").write.partitionBy("file").option("lineSep", "\0").text(path)
 
 
 def _members(archive: memoryview) -> Iterator[Iterator[bytes]]:

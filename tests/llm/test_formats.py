@@ -50,11 +50,21 @@ def test_archives_give_every_page_back(spark, tmp_path):
         i: (len((t or "").encode()), digest(t), "revisit" if i in newer else "response", newer.get(i)) for i, _, t in pages
     }
     # Any gzip reader can read the files too.
-    files = list((tmp_path / "archives").glob("part-*"))
+    files = list((tmp_path / "archives").rglob("part-*"))
     assert sum(gzip.decompress(f.read_bytes()).count(b"WARC/1.1\r\n") for f in files) == len(pages)
     assert warc.archive_round_trip(table.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    rng = random.Random(3)
+    pages = [(k, "u", rng.randbytes(rng.choice([10, 2000, 9000])).hex()) for k in range(200)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    warc.write_archives(table, str(tmp_path / "archives"), file_bytes=20_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "archives").rglob("part-*")]
+    assert len(sizes) > 20 and max(sizes) <= 20_000
+    assert warc.read_archives(spark, str(tmp_path / "archives")).where("digests_match").count() == len(pages)
+
+
 def test_damaged_archives_are_noticed():
     record = warc._member(1, "u", b"payload", None, "2020-01-01T00:00:00Z")
     assert next(warc.read_records(record))["digests_match"]
