@@ -18,18 +18,28 @@ from linkrank.llm.words import emit_rows, text_of, words_of
 
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words, a line for each: English, French, German, Spanish, Italian, Portuguese, Dutch, Scandinavian languages, Finnish and Indonesian.
 STOP_WORDS = (
     "the of and to in is that for it with as was on are be this by from or an "
     "de la le et les des en un du une que est pour qui dans par au sur avec "
     "der die und das den von zu mit sich ist im dem nicht ein eine auf für "
-    "el los las del se por con para una su al como más y"
+    "el los las del se por con para una su al como más y "
+    "il lo gli di che non per sono della "
+    "os um uma não em com do da ao "
+    "het een van niet dat op te zijn "
+    "och att det som på är av til og ikke "
+    "ja ei että oli "
+    "yang dan dengan untuk ini itu dari"
 ).split()
+#: Letters that the languages above do without: other scripts, and Latin ones such as those of Polish or Turkish.
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00C0-\u00FF\u0152\u0153]]"
+#: Texts with a larger share of them are in a language without a list.
+OTHER_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``measure`` must lie in [low, high] once a text has ``min_words`` words."""
+    """``measure`` must lie in [low, high] once a text has ``min_words`` words; one that is null breaks no rule."""
 
     measure: str
     low: float | None = None
@@ -41,7 +51,7 @@ class Rule:
 RULES = (
     Rule("mean_word_length", low=2.0, high=15.0),
     Rule("symbols_per_word", high=0.3),
-    Rule("distinct_stop_words", low=1, min_words=40),
+    Rule("stop_word_ratio", low=0.02, min_words=40),
     Rule("duplicate_line_ratio", high=0.3),
 )
 
@@ -71,16 +81,17 @@ def base_measures(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
         (F.length(F.array_join("words", ""))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.filter("lines", lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "").alias("lines"),
-        F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))).alias("distinct_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.regexp_count("text", F.lit(OTHER_LETTERS)).alias("other_letters"),
         word_hash.alias("hashes"),
     )
     pairs = _chain(counted, "hashes", "hashes", 1)
     fours = _chain(pairs, "chain", "chain", 2)
     fives = _chain(fours, "chain", "hashes", 4)
     windows = F.when(F.size("hashes") > WINDOW, F.slice("chain", 1, F.size("hashes") - WINDOW + 1))
-    kept = ["row", "n_words", "word_chars", "n_symbols", "distinct_stop_words", "n_lines", "n_dup_lines"]
+    kept = ["row", "n_words", "word_chars", "n_symbols", "n_stop_words", "other_letters", "n_lines", "n_dup_lines"]
     hashed = fives.select(
-        *kept[:5],
+        *kept[:6],
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("windows"),
@@ -111,7 +122,9 @@ def base_measures(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
 MEASURES = {
     "mean_word_length": lambda: F.col("word_chars") / F.greatest("n_words", F.lit(1)),
     "symbols_per_word": lambda: F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "distinct_stop_words": lambda: F.col("distinct_stop_words"),
+    "stop_word_ratio": lambda: F.when(
+        F.col("other_letters") <= OTHER_SHARE * F.col("word_chars"), F.col("n_stop_words") / F.greatest("n_words", F.lit(1))
+    ),
     "duplicate_line_ratio": lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
 }
 
@@ -125,7 +138,7 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
             broken.append(asked & (value < rule.low))
         if rule.high is not None:
             broken.append(asked & (value > rule.high))
-    return ~reduce(Column.__or__, broken, F.lit(False))
+    return ~reduce(Column.__or__, [F.coalesce(b, F.lit(False)) for b in broken], F.lit(False))
 
 
 def base_failed() -> Column:

@@ -58,6 +58,20 @@ def test_quality_measures_equal_plain_python(docs, no_docs):
     assert quality.keep_good(no_docs).count() == 0
 
 
+def test_prose_of_any_language_is_kept(spark):
+    english = "The river runs past our old mill and turns to the sea where boats wait for better weather."
+    russian = "Река течёт мимо старой мельницы и поворачивает к морю где лодки ждут хорошей погоды."
+    polish = "Rzeka płynie obok starego młyna i skręca ku morzu gdzie łodzie czekają na lepszą pogodę."
+    unlike = lambda text: " ".join(f"{w}{k}" if i % 3 == 0 else w for k in range(4) for i, w in enumerate(text.split()))
+    no_prose = " ".join(f"item{k} steel{k} bolt" for k in range(30))
+    shouted = unlike(english).upper()
+    texts = [unlike(english), unlike(russian), unlike(polish), shouted, no_prose, no_prose + " the"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    judged = {r.row.doc_id: r for r in quality.judge_quality(table).collect()}
+    assert all(r.n_words >= 40 for r in judged.values())
+    assert [judged[k].kept for k in range(6)] == [True, True, True, True, False, False]
+
+
 def _simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
