@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx, feed, graph, history, ordering, rank, related, reverts, revisions, stats, suggestions
-from linkrank.plans import circles, distances, hubs, ingest, lost_ranks, pipelines, rank_origins, rank_updates, recovery, requests
+from linkrank.plans import circles, communities, distances, hubs, ingest, lost_ranks, pipelines, rank_origins, rank_updates, recovery, requests
 from linkrank.session import fresh_path
 from linkrank.sources import dump_text, link_lists as ll, rank_text, tables
 from linkrank.sources.folders import stored
@@ -486,6 +486,11 @@ def link_circles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return circles.link_circles(_latest(spark, sf_dir), fresh_path(spark, "circles"))
 
 
+def page_communities_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of pages that are linked more densely inside than to the rest of the wiki."""
+    return communities.page_communities(_latest(spark, sf_dir), fresh_path(spark, "communities"))
+
+
 def hubs_and_authorities_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's score as a guide to good pages and as a page that good guides link to, after 20 rounds."""
     return hubs.hubs_and_authorities(graph.explode_links(_latest(spark, sf_dir)), fresh_path(spark, "hubs"), iterations=20)
