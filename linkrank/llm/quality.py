@@ -32,7 +32,7 @@ STOP_WORDS = (
     "yang dan dengan untuk ini itu dari"
 ).split()
 #: Letters that the languages above do without: other scripts, and Latin ones such as those of Polish or Turkish.
-OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00C0-\u00FF\u0152\u0153]]"
+OTHER_LETTERS = r"[^\x00-\u00FF\u0152\u0153\P{L}]"
 #: Texts with a larger share of them are in a language without a list.
 OTHER_SHARE = 0.01
 
