@@ -6,72 +6,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import clean_edge_list, explode_links
-from linkrank.operators.ordering import top_k_per_group
-from linkrank.session import fresh_path
+from linkrank.operators.ordering import with_position
+from linkrank.session import fresh_path, shuffle_partitions
 from linkrank.sources.folders import stored
 
 #: Links of one page that meet in one task; longer lists are split.
 PART_LINKS = 256
-#: Lists of up to 2^FIRST_LEVEL links give the first candidates.
-FIRST_LEVEL = 5
 
 
-def _levelled_links(snapshot: DataFrame) -> DataFrame:
-    """src, dst, level, parts, n, left for each link between different articles.
-
-    A page with up to 2^level links is on that level.  n counts the linkers
-    of dst, and left those on this level or above.
-    """
-    titles = snapshot.select(F.col("title").alias("dst"))
-    links = clean_edge_list(explode_links(snapshot)).join(titles, "dst", "left_semi")
-    sizes = links.groupBy("src").agg(F.count(F.lit(1)).alias("links"))
-    levels = sizes.select(
-        "src", F.ceil(F.log2("links")).cast("int").alias("level"), F.ceil(F.col("links") / PART_LINKS).cast("int").alias("parts")
-    )
-    placed = links.join(levels, "src")
-    # A few levels for each article, however many pages link to it.
-    counts = placed.groupBy("dst", "level").agg(F.count(F.lit(1)).alias("here"))
-    above = Window.partitionBy("dst").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
-    left = counts.select("dst", "level", F.sum("here").over(above).alias("left"), F.sum("here").over(Window.partitionBy("dst")).alias("n"))
-    return placed.join(left, ["dst", "level"]).select("src", "dst", "level", "parts", "n", "left")
-
-
-def _score(shared: Column, n: Column, other_n: Column) -> Column:
-    return shared / (n + other_n - shared)
+def _numbered(links: DataFrame, min_shared: int) -> DataFrame:
+    """id, dst, n: the articles with enough linkers, numbered in the order of their titles; n counts the linkers."""
+    counts = links.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
+    return with_position(counts, [F.asc("dst")]).select(F.col("pos").alias("id"), "dst", "n")
 
 
-def _candidates(links: DataFrame, floors: DataFrame | None, min_shared: int) -> DataFrame:
-    """title, n, related, related_n: pairs that may score at least the floor of title.
+def _met(links: DataFrame, numbered: DataFrame) -> DataFrame:
+    """a, a_n, b, b_n: every two articles that one page links to, once for each such page, with a before b.
 
-    Two articles first meet on the lowest level where a page links to both,
-    so they share no more linkers than either has from there on.  That
-    bounds their score, and pairs below the floor are dropped as they meet.
+    Each page's list is cut into parts, and every two parts meet in a row of
+    their own, so a long list is spread over many tasks.
     """
-    mine = links.withColumn("floor", F.lit(0.0)) if floors is None else links.join(floors, "dst", "left")
-    mine = mine.select(
-        "src", F.col("dst").alias("title"), "n", "left", F.coalesce("floor", F.lit(0.0)).alias("floor"), F.explode(F.sequence(F.lit(1), "parts")).alias("part")
-    ).where((F.col("left") >= min_shared) & (F.col("left") >= F.col("floor") * F.col("n") * (1 - 1e-12)))
-    others = links.select(
-        "src",
-        F.col("dst").alias("related"),
-        F.col("n").alias("related_n"),
-        F.col("left").alias("related_left"),
-        (F.pmod(F.xxhash64("dst"), F.col("parts")) + 1).cast("int").alias("part"),
-    )
-    most = F.least("left", "related_left")
-    reaches = _score(most, F.col("n"), F.col("related_n")) >= F.col("floor") * (1 - 1e-12)
-    met = mine.join(others, ["src", "part"]).where((F.col("title") != F.col("related")) & (most >= min_shared) & reaches)
-    return met.select("title", "n", "related", "related_n").distinct()
+    article = F.struct("id", "n")
+    lists = links.join(numbered, "dst").groupBy("src").agg(F.sort_array(F.collect_list(article)).alias("ids")).where(F.size("ids") > 1)
+    starts = F.sequence(F.lit(1), F.size("ids"), F.lit(PART_LINKS))
+    parts = lists.select(F.transform(starts, lambda at: F.slice("ids", at, PART_LINKS)).alias("parts"))
+    first = parts.select("parts", F.posexplode("parts").alias("at", "left"))
+    both = first.select("left", F.explode(F.slice("parts", F.col("at") + 1, F.size("parts"))).alias("right"))
+    spread = both.repartition(shuffle_partitions(links.sparkSession), "left", "right")
+    pairs = spread.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b"))
+    return pairs.where("a.id < b.id").select(F.col("a.id").alias("a"), F.col("a.n").alias("a_n"), F.col("b.id").alias("b"), F.col("b.n").alias("b_n"))
 
 
-def _scored(pairs: DataFrame, links: DataFrame, min_shared: int) -> DataFrame:
-    """title, related, n_shared, score of each pair, by looking up the linkers of the less linked article."""
-    title_is_few = F.col("n") <= F.col("related_n")
-    few, many = F.when(title_is_few, F.col("title")).otherwise(F.col("related")), F.when(title_is_few, F.col("related")).otherwise(F.col("title"))
-    linkers = pairs.select("*", few.alias("few"), many.alias("many")).join(links.select("src", F.col("dst").alias("few")), "few")
-    both = linkers.join(links.select("src", F.col("dst").alias("many")), ["src", "many"])
-    counted = both.groupBy("title", "n", "related", "related_n").agg(F.count(F.lit(1)).alias("n_shared")).where(F.col("n_shared") >= min_shared)
-    return counted.select("title", "related", "n_shared", _score(F.col("n_shared"), F.col("n"), F.col("related_n")).alias("score"))
+def _score(shared: Column, n: Column, other_n: Column) -> Column:
+    return shared / (n + other_n - shared)
 
 
 def related_pages(snapshot: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
@@ -81,18 +48,21 @@ def related_pages(snapshot: DataFrame, k: int = 10, min_shared: int = 2) -> Data
     to either; an article needs ``min_shared`` common linkers to be related.
     Equal scores are ordered by title.
 
-    The result is exact, but few pairs are compared.  Pages with short link
-    lists give first candidates, whose k-th best score is a floor for each
-    article.  Then all pages are used, and only pairs that can still reach
-    the floor are counted.  Long link lists are split over tasks.
+    Pairs are counted where they meet, in the link list of a page, and as
+    numbers instead of titles, so only sums of short rows are shuffled.
     """
     if k < 1 or min_shared < 1:
         raise ValueError("k and min_shared must be at least 1")
     folder = fresh_path(snapshot.sparkSession, "related")
-    links = stored(_levelled_links(snapshot), f"{folder}/links")
-    order = [F.desc("score"), F.asc("related")]
-    first = _scored(_candidates(links.where(F.col("level") <= FIRST_LEVEL), None, min_shared), links, min_shared)
-    kth = top_k_per_group(first, "title", k, order).where(F.col("pos") == k)
-    floors = stored(kth.select(F.col("title").alias("dst"), F.col("score").alias("floor")), f"{folder}/floors")
-    found = _scored(_candidates(links, floors, min_shared), links, min_shared)
-    return top_k_per_group(found, "title", k, order).select("title", "pos", "related", "n_shared", "score")
+    pages = stored(snapshot.select("title", "links"), f"{folder}/pages")
+    titles = pages.select(F.col("title").alias("dst"))
+    links = stored(clean_edge_list(explode_links(pages)).join(titles, "dst", "left_semi").select("src", "dst"), f"{folder}/links")
+    numbered = stored(_numbered(links, min_shared), f"{folder}/articles")
+    shared = _met(links, numbered).groupBy("a", "a_n", "b", "b_n").agg(F.count(F.lit(1)).alias("n_shared")).where(F.col("n_shared") >= min_shared)
+    scored = shared.select("a", "b", "n_shared", _score(F.col("n_shared"), F.col("a_n"), F.col("b_n")).alias("score"))
+    way = lambda one, other: F.struct(F.col(one).alias("id"), F.col(other).alias("other"), "n_shared", "score")
+    # Each task keeps its own best k of an article before the rows are shuffled.
+    best = Window.partitionBy("id").orderBy(F.desc("score"), "other")
+    top = scored.select(F.inline(F.array(way("a", "b"), way("b", "a")))).withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k)
+    named = top.join(numbered.select("id", F.col("dst").alias("title")), "id").join(numbered.select(F.col("id").alias("other"), F.col("dst").alias("related")), "other")
+    return named.select("title", F.col("pos").cast("bigint").alias("pos"), "related", "n_shared", "score")

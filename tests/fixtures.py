@@ -45,3 +45,18 @@ def edges_df(spark: SparkSession, pairs) -> DataFrame:
 
 def as_map(df: DataFrame, key: str = "title", value: str = "rank") -> dict:
     return {r[key]: r[value] for r in df.collect()}
+
+
+def joined_rows(df) -> int:
+    """Rows that all joins of a collected DataFrame gave out."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        rows = node.metrics().apply("numOutputRows").value() if name.endswith("JoinExec") else 0
+        return rows + sum(below(node.children().apply(k)) for k in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())

@@ -15,7 +15,7 @@ from linkrank.plans.circles import link_circles
 from linkrank.plans.hubs import hubs_and_authorities
 from linkrank.plans.lost_ranks import lost_ranks
 from linkrank.plans.rank_origins import explain_rank
-from tests.fixtures import edges_df
+from tests.fixtures import edges_df, joined_rows
 
 
 def pages(spark, lists: dict[str, list[str]]):
@@ -47,9 +47,8 @@ def drop_rounds(edges: set[tuple[str, str]], n: int) -> list[dict[str, float]]:
 
 
 def test_related_pages_equal_all_pairs(spark, monkeypatch):
-    # Small parts and a low first level, so that lists are split and floors matter.
+    # Small parts, so that lists are split.
     monkeypatch.setattr("linkrank.operators.related.PART_LINKS", 5)
-    monkeypatch.setattr("linkrank.operators.related.FIRST_LEVEL", 2)
     lists = random_lists(1, 40, 14)
     linkers = defaultdict(set)
     for a, b in edge_set(lists):
@@ -64,6 +63,15 @@ def test_related_pages_equal_all_pairs(spark, monkeypatch):
     assert related_pages(pages(spark, lists).limit(0)).count() == 0
 
 
+def test_related_pages_look_up_no_linkers_of_pairs(spark):
+    # 60 articles that the same 100 pages link to: 3,540 pairs with 100 common linkers each.
+    articles = [f"a{k:02}" for k in range(60)]
+    lists = {a: [] for a in articles} | {f"p{k:03}": articles for k in range(100)}
+    found = related_pages(pages(spark, lists), k=3)
+    assert {(r["n_shared"], r["score"]) for r in found.collect()} == {(100, 1.0)}
+    assert joined_rows(found) < 3 * 60 * 100
+
+
 @pytest.mark.parametrize("most", [2, 4])
 def test_link_circles_equal_plain_search(spark, tmp_path, most):
     lists = random_lists(most, 45, most)
