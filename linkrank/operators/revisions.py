@@ -228,13 +228,14 @@ def latest_per_cutoff(revisions: DataFrame, specs: list[tuple], key: str, key_ty
     named by the first cutoff after the revision's day), and only those
     interval maxima are copied to every snapshot whose cutoff lies at or
     after the interval.  So no revision, and no link list, is copied once
-    per snapshot before the reduction.
+    per snapshot before the reduction.  The copies are made where the title's
+    maxima already are, so they are never shuffled.
     """
     days = sorted({to_cutoff(c) for _, c in specs if c is not None})
     later = F.filter(F.array(*[F.lit(d) for d in days]), lambda c: F.col("rev_date") < c) if days else None
     bucket = F.coalesce(F.array_min(later), F.lit(AFTER_ALL)) if days else F.lit(AFTER_ALL)
     bucketed = revisions.withColumn("_bucket", F.when(F.col("rev_date").isNotNull(), bucket))
-    per_bucket = latest_revisions(bucketed, keys=["_bucket"])
+    per_bucket = latest_revisions(bucketed, keys=["_bucket"]).repartition("title")
     members = F.array(
         *[
             F.struct(F.lit(k).cast(key_type).alias("k"), F.lit(None if c is None else to_cutoff(c)).cast("date").alias("c"))

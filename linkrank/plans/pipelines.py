@@ -17,8 +17,9 @@ partitioned together and each round is one job for all of them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import explode_links
@@ -141,19 +142,45 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     return days
 
 
+def page_numbers(pages: DataFrame, path: str) -> tuple[DataFrame, Callable[[str], Column]]:
+    """number, title of all titles and links of ``pages``, and what gives the number of a column's titles.
+
+    Numbers are hashes of the titles.  Should two titles share one, all are
+    hashed anew in another way, so that no two pages are taken for one.
+    """
+    titles = stored(pages.select(F.explode(F.concat(F.array("title"), "links")).alias("title")).distinct(), path)
+    n_titles, salt = titles.count(), 0
+    while True:
+        number = lambda title, salt=salt: F.when(F.col(title).isNotNull(), title_hash(title, salt))
+        names = titles.select(number("title").alias("number"), "title")
+        if names.select("number").distinct().count() == n_titles:
+            return names, number
+        salt += 1
+
+
+def title_hash(title: str, salt: int) -> Column:
+    return F.xxhash64(title, F.lit(salt))
+
+
 def ranks_at_cutoffs(records: DataFrame, cutoffs: list[dt.date], iterations: int = 10) -> DataFrame:
     """rank_as_of for several cutoff days at once: (cutoff, title, rank).
 
     The snapshots of all days come from one pass over the revisions (see
     :func:`latest_per_cutoff`) and all graphs iterate in one keyed loop.
+    The loop knows pages by number, which keeps the shuffles of its rounds small.
     """
+    spark = records.sparkSession
     days = sorted({to_cutoff(c) for c in cutoffs})
     revs = parse_revisions(records, require_date=True, dedupe=False)
     snaps = latest_per_cutoff(revs, [(d, d) for d in days], "cutoff", "date")
+    folder = fresh_path(spark, "cutoffs")
+    snaps = stored(snaps.select("cutoff", "title", "links"), f"{folder}/snapshots")
+    names, number = page_numbers(snaps, f"{folder}/names")
     edges = snaps.select("cutoff", F.col("title").alias("src"), F.explode("links").alias("dst"))
-    graph = rank_graph(edges, distinct=True, keys=["cutoff"])
+    graph = rank_graph(edges.select("cutoff", number("src").alias("src"), number("dst").alias("dst")), distinct=True, keys=["cutoff"])
     run = iterate_ranks(graph, iterations, "drop", keys=["cutoff"])
-    return run.state(records.sparkSession).select("cutoff", "title", "rank")
+    ranks = run.state(spark).withColumnRenamed("title", "number")
+    return ranks.join(names, "number").select("cutoff", "title", "rank")
 
 
 def rank_change_between_dates(
