@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkrank.sources.folders import path_exists
 from linkrank.streaming.dump_ingest import append_positions_once, read_revisions
@@ -17,7 +18,9 @@ def ingest_text_files(records: DataFrame, out_path: str) -> DataFrame:
     """
     spark, done = records.sparkSession, f"{out_path}/files"
     if path_exists(spark, done):
-        records = records.join(spark.read.schema("dump_file string").parquet(done), "dump_file", "left_anti")
+        # As a condition on names, this keeps Spark from reading the files at all; a join would come after their texts were shuffled.
+        ingested = [r["dump_file"] for r in spark.read.schema("dump_file string").parquet(done).distinct().collect()]
+        records = records.where(~F.col("dump_file").isin(ingested))
     new = records.persist()
     append_positions_once(new, f"{out_path}/revisions", f"{out_path}/quarantine")
     new.select("dump_file").distinct().write.mode("append").parquet(done)

@@ -31,31 +31,32 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ).where(F.col("value") != "")
 
 
-def write_dump_text(records: DataFrame, path: str) -> None:
-    """Write one text file per dump_file holding its records in byte_offset order.
+def file_lines(records: DataFrame) -> DataFrame:
+    """file, value: the lines of one text file per dump_file, in the order of their byte_offset.
 
-    Records are joined by a blank line.  Rows are clustered by dump_file
-    and sorted within the partition, so each file is written by one task
-    as a stream of rows; nothing is gathered into one value.  A position
-    stored twice is written once.
+    Records are joined by a blank line, and a position stored twice gives
+    one.  All records of a file are brought together once, before anything
+    else, so their texts are shuffled a single time.
     """
-    distinct = records.dropDuplicates(["dump_file", "byte_offset"])
+    distinct = records.select("dump_file", "byte_offset", "value").repartition("dump_file").dropDuplicates(["dump_file", "byte_offset"])
     # The first record of each file opens it; every later one is preceded by a blank line,
     # so consecutive lines rebuild the '\n\n' separator.
     first = F.row_number().over(Window.partitionBy("dump_file").orderBy("byte_offset")) == 1
     lines = distinct.select(
-        "dump_file",
+        F.col("dump_file").alias("file"),
         "byte_offset",
         F.when(first, F.col("value")).otherwise(F.concat(F.lit("\n"), F.col("value"))).alias("value"),
     )
-    (
-        lines.select(F.col("dump_file").alias("file"), "byte_offset", "value")
-        .repartition("file")
-        .sortWithinPartitions("file", "byte_offset")
-        .select("file", "value")
-        .write.partitionBy("file")
-        .text(path)
-    )
+    return lines.sortWithinPartitions("file", "byte_offset").select("file", "value")
+
+
+def write_dump_text(records: DataFrame, path: str) -> None:
+    """Write the text files of :func:`file_lines`.
+
+    Each file is written by one task as a stream of rows; nothing is
+    gathered into one value.
+    """
+    file_lines(records).write.partitionBy("file").text(path)
 
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.revisions import latest_per_cutoff
 from linkrank.plans import pipelines
+from linkrank.sources.dump_text import file_lines
 
 
 def shuffles(df) -> list[str]:
@@ -32,3 +33,10 @@ def test_pages_that_share_a_number_are_numbered_anew(spark, tmp_path, monkeypatc
     names, _ = pipelines.page_numbers(pages, str(tmp_path / "names"))
     assert sorted(r["title"] for r in names.collect()) == ["A", "B", "C"]
     assert names.select("number").distinct().count() == 3
+
+
+def test_texts_of_dump_files_are_shuffled_once(spark):
+    records = spark.createDataFrame([("f", 9, "b"), ("f", 0, "a"), ("f", 0, "a"), ("g", 0, "c")], "dump_file string, byte_offset bigint, value string")
+    lines = file_lines(records)
+    assert len(shuffles(lines)) == 1
+    assert sorted((r["file"], r["value"]) for r in lines.collect()) == [("f", "\nb"), ("f", "a"), ("g", "c")]
