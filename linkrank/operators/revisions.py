@@ -147,10 +147,10 @@ def accepted_of(typed: DataFrame, dedupe: bool = True) -> DataFrame:
     return rows.dropDuplicates(["dump_file", "byte_offset"]) if dedupe else rows
 
 
-def rejected_of(typed: DataFrame) -> DataFrame:
+def rejected_of(typed: DataFrame, dedupe: bool = True) -> DataFrame:
     """What :func:`rejected_records` returns, from stored :func:`typed_records`."""
     rows = typed.where("reason <> 'blank'").select("dump_file", "byte_offset", "value", "reason")
-    return rows.dropDuplicates(["dump_file", "byte_offset"])
+    return rows.dropDuplicates(["dump_file", "byte_offset"]) if dedupe else rows
 
 
 def blank_records(records: DataFrame) -> DataFrame:

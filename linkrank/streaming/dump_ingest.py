@@ -1,6 +1,6 @@
 """Stream dump records into the revisions table, quarantining bad records.
 
-Each micro-batch is parsed with the batch parser.  Before appending, the
+Each micro-batch is parsed once, with the batch parser.  Before appending, the
 batch's record positions are anti-joined with those already stored.  Both
 tables are partitioned by dump_file, and only the folders from the batch's
 first file name to its last are read.  A batch replayed after a stop finds
@@ -10,11 +10,12 @@ again adds nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.operators.revisions import REVISION_COLUMNS, parse_revisions, rejected_records
+from linkrank.operators.revisions import REVISION_COLUMNS, accepted_of, rejected_of, typed_records
 from linkrank.sources.folders import path_exists
 from linkrank.streaming.sinks import with_trigger
 
@@ -24,25 +25,37 @@ REVISIONS_SCHEMA = (
     "title string, rev_id bigint, ts_text string, rev_date date, links array<string>, byte_offset bigint, dump_file string"
 )
 KEY_SCHEMA = "byte_offset bigint, dump_file string"
+#: Records that start in the same so many bytes of a dump file are stored in one file.
+PART_BYTES = 32 << 20
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, path: str, first: str, last: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return rows
-    stored = spark.read.schema(KEY_SCHEMA).parquet(path).where(F.col("dump_file").between(first, last)).select(*KEY)
-    return rows.join(stored, KEY, "left_anti")
+def _add_new(rows: DataFrame, path: str, first: str, last: str) -> None:
+    """Append the rows whose position is not stored yet, each once.
+
+    Rows are dealt by the part of the dump file that they come from, so the
+    number of files written depends on the size of the dump alone.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(KEY_SCHEMA).parquet(path).where(F.col("dump_file").between(first, last)).select(*KEY)
+        if not stored.isEmpty():
+            rows = rows.join(stored, KEY, "left_anti")
+    part = F.floor(F.col("byte_offset") / PART_BYTES)
+    once = rows.withColumn("_part", part).repartition("dump_file", "_part").dropDuplicates(["_part", *KEY])
+    once.drop("_part").write.mode("append").partitionBy("dump_file").parquet(path)
 
 
 def append_positions_once(batch: DataFrame, revisions_path: str, quarantine_path: str) -> None:
     """Parse one batch of records and append rows whose position is not stored yet."""
-    spark = batch.sparkSession
-    first, last = batch.agg(F.min("dump_file"), F.max("dump_file")).first()
-    if first is None:
-        return
-    accepted = _new_rows(spark, parse_revisions(batch, require_date=False), revisions_path, first, last)
-    rejected = _new_rows(spark, rejected_records(batch, require_date=False), quarantine_path, first, last)
-    accepted.write.mode("append").partitionBy("dump_file").parquet(revisions_path)
-    rejected.write.mode("append").partitionBy("dump_file").parquet(quarantine_path)
+    typed = typed_records(batch, require_date=False).select(*REVISION_COLUMNS, "reason", "value")
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, last = typed.agg(F.min("dump_file"), F.max("dump_file")).first()
+        if first is not None:
+            _add_new(accepted_of(typed, dedupe=False), revisions_path, first, last)
+            _add_new(rejected_of(typed, dedupe=False), quarantine_path, first, last)
+    finally:
+        typed.unpersist()
 
 
 def ingest_dump_stream(
