@@ -13,30 +13,54 @@ Links are read from storage for it and not partitioned ahead by page, so
 adaptive execution can split a page that a large share of all links lead
 to.  Which pages may move in a round depends on their titles alone, and all
 sums are of whole numbers, so the same links always give the same groups.
+
+Titles become numbers before the search and titles again after it, so that
+the many joins in between move little.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import clean_edge_list, explode_links
+from linkrank.operators.ordering import with_position
 from linkrank.sources.folders import stored
 
 #: One title in so many may move in a round: if all did, neighbours would keep swapping places.
 MOVING = 3
 #: Rounds of moves in a row; they end early once every title had its turn and each round added less than LITTLE of the score.
 MOST_ROUNDS, LITTLE = 12, 0.01
+#: How often turns are dealt in so many rounds.
+DEALS = -(-MOST_ROUNDS // MOVING)
 #: The search ends once moves of pages and of communities together add less than this share of the score.
 ENOUGH = 0.005
 #: Smaller gains are rounding errors.
 LEAST_GAIN = 1e-9
 
 
-def linked_pairs(snapshot: DataFrame) -> DataFrame:
-    """title, to, n (1): every two titles with a link between them, once in each direction."""
+def _numbered(links: DataFrame) -> DataFrame:
+    """number, title of every page in ``links``; numbers are in the order of the titles.
+
+    The rest of a number by ``MOVING ** DEALS`` holds the page's turn in each
+    deal as a digit; turns depend on the title alone.
+    """
+    titles = links.select(F.explode(F.array("src", "dst")).alias("title")).distinct()
+    number = F.col("pos") * MOVING**DEALS
+    for deal in range(DEALS):
+        number = number + F.pmod(F.xxhash64("title", F.lit(deal)), F.lit(MOVING)) * MOVING**deal
+    return with_position(titles, [F.asc("title")]).select(number.alias("number"), "title")
+
+
+def _has_turn(number: str, k: int) -> Column:
+    """Whether a page may move in round k; turns are dealt anew once everyone had one."""
+    return F.expr(f"{number} div {MOVING ** ((k - 1) // MOVING)} % {MOVING}") == k % MOVING
+
+
+def linked_pairs(links: DataFrame) -> DataFrame:
+    """title, to, n (1): every two pages with a link (src, dst) between them, once in each direction."""
     ways = F.array(F.struct(F.col("src").alias("title"), F.col("dst").alias("to")), F.struct(F.col("dst").alias("title"), F.col("src").alias("to")))
-    return clean_edge_list(explode_links(snapshot)).select(F.inline(ways)).distinct().withColumn("n", F.lit(1).cast("bigint"))
+    return links.select(F.inline(ways)).distinct().withColumn("n", F.lit(1).cast("bigint"))
 
 
 def _choices(groups: DataFrame, links: DataFrame, ends: int) -> DataFrame:
@@ -84,9 +108,7 @@ def _moved(groups: DataFrame, links: DataFrame, hidden: int, ends: int, path: st
     score, calm, k = _score(best, hidden, ends), 0, 0
     while calm < MOVING and k < MOST_ROUNDS:
         k += 1
-        # Turns are dealt anew once everyone had one.
-        turn = F.pmod(F.xxhash64("title", F.lit((k - 1) // MOVING)), F.lit(MOVING)) == k % MOVING
-        community = F.when(turn, F.coalesce("better", "community")).otherwise(F.col("community"))
+        community = F.when(_has_turn("title", k), F.coalesce("better", "community")).otherwise(F.col("community"))
         tried = stored(_choices(best.select("title", "degree", community.alias("community")), links, ends), f"{path}/round={k}")
         reached = _score(tried, hidden, ends)
         calm = calm + 1 if reached - score < LITTLE * abs(score) else 0
@@ -106,7 +128,10 @@ def page_communities(snapshot: DataFrame, path: str) -> DataFrame:
     connected part of the graph.  Links count once whatever their number
     and direction.  Intermediate tables go below ``path``, which must be new.
     """
-    pairs = stored(linked_pairs(snapshot), f"{path}/pairs")
+    edges = stored(clean_edge_list(explode_links(snapshot)), f"{path}/edges")
+    numbers = stored(_numbered(edges), f"{path}/numbers")
+    edges = edges.join(numbers.toDF("a", "src"), "src").join(numbers.toDF("b", "dst"), "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    pairs = stored(linked_pairs(edges), f"{path}/pairs")
     ends = pairs.count()
     groups = stored(pairs.groupBy("title").agg(F.sum("n").alias("degree")).withColumn("community", F.col("title")), f"{path}/titles")
     links = _with_degrees(pairs, groups, f"{path}/links")
@@ -129,4 +154,6 @@ def page_communities(snapshot: DataFrame, path: str) -> DataFrame:
         groups = stored(joined.select("title", "degree", "community"), f"{folder}/groups")
         gain, score, phase = reached - score, reached, phase + 1
     sizes = groups.groupBy("community").agg(F.min("title").alias("name"), F.count(F.lit(1)).alias("n_pages"))
-    return groups.join(sizes, "community").select("title", F.col("name").alias("community"), "n_pages")
+    named = sizes.join(numbers.toDF("name", "first"), "name").select("community", "first", "n_pages")
+    found = groups.select(F.col("title").alias("number"), "community").join(named, "community").join(numbers, "number")
+    return found.select("title", F.col("first").alias("community"), "n_pages")

@@ -65,6 +65,8 @@ def test_planted_groups_are_found(spark, tmp_path):
     lists |= {"alone": ["alone"], "none": []}
     assert found_groups(spark, lists, tmp_path / "planted") == {f"{g}{k}": f"{g}0" for g in "abcd" for k in range(8)}
     assert page_communities(pages(spark, lists).limit(0), str(tmp_path / "empty")).count() == 0
+    # What every round joins holds numbers only.
+    assert "string" not in dict(spark.read.parquet(str(tmp_path / "planted" / "links")).dtypes).values()
 
 
 def test_score_is_close_to_the_best_plain_search(spark, tmp_path):
