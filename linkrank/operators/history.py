@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import without_self
+from linkrank.session import shuffle_partitions
 
 
 def link_history(revisions: DataFrame) -> DataFrame:
@@ -17,9 +18,15 @@ def link_history(revisions: DataFrame) -> DataFrame:
     window.  Only links that an edit adds or removes become rows; an edit
     that keeps a link costs nothing for it.  last_cutoff is null while the
     link stands.  Revisions without a date are left out.
+
+    Link lists take many times more memory than they do in a shuffle, so
+    they are dealt to the session's full count of shuffle partitions before
+    anything sorts them, and no task sorts the lists and the events at once.
     """
+    n = shuffle_partitions(revisions.sparkSession)
     version = F.struct("rev_id", "ts_text", "links")
-    days = revisions.where(F.col("rev_date").isNotNull()).groupBy("title", "rev_date").agg(F.max(version).alias("v"))
+    dated = revisions.where(F.col("rev_date").isNotNull()).select("title", "rev_date", version.alias("v")).repartition(n, "title", "rev_date")
+    days = dated.groupBy("title", "rev_date").agg(F.max("v").alias("v")).repartition(n, "title")
     by_day = Window.partitionBy("title").orderBy("rev_date")
     links = F.array_distinct(without_self(F.col("latest.links"), F.col("title")))
     current = days.select("title", "rev_date", F.max("v").over(by_day).alias("latest")).select("title", "rev_date", links.alias("links"))
@@ -32,7 +39,7 @@ def link_history(revisions: DataFrame) -> DataFrame:
         F.col("title").alias("src"),
         F.date_add("rev_date", 1).alias("day"),
         F.inline(F.concat(changed("links", "before", True), changed("before", "links", False))),
-    )
+    ).repartition(n, "src", "dst")
     # A link is added and removed in turns, so the event after an addition ends its run.
     until = F.date_sub(F.lead("day").over(Window.partitionBy("src", "dst").orderBy("day")), 1)
     runs = events.select("src", "dst", F.col("day").alias("first_cutoff"), until.alias("last_cutoff"), "added")

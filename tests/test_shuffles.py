@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from linkrank.operators.history import link_history
 from linkrank.operators.revisions import latest_per_cutoff
 from linkrank.plans import pipelines
 from linkrank.sources.dump_text import file_lines
@@ -40,3 +41,12 @@ def test_texts_of_dump_files_are_shuffled_once(spark):
     lines = file_lines(records)
     assert len(shuffles(lines)) == 1
     assert sorted((r["file"], r["value"]) for r in lines.collect()) == [("f", "\nb"), ("f", "a"), ("g", "c")]
+
+
+def test_link_lists_are_dealt_to_all_partitions(spark):
+    revisions = spark.createDataFrame(
+        [("A", 1, "t", dt.date(2007, 1, 5), ["B"]), ("A", 2, "t", dt.date(2007, 2, 5), ["C"])],
+        "title string, rev_id bigint, ts_text string, rev_date date, links array<string>",
+    )
+    dealt = shuffles(link_history(revisions))
+    assert len(dealt) == 3 and all("REPARTITION_BY_NUM" in line for line in dealt)
