@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import clean_edge_list, explode_links
+from linkrank.operators.ordering import with_position
 from linkrank.sources.folders import stored
 
 #: Rounds of a search after which their results are merged into one folder.
@@ -25,6 +26,7 @@ def reached(start: DataFrame, steps: DataFrame, path: str) -> DataFrame:
     """title, back: all that can be reached from ``start`` (same columns), which is included.
 
     Each round follows only the steps from what the round before found.
+    What was found earlier grows with the rounds, so it is never broadcast.
     """
     spark = start.sparkSession
     newest, rounds, folders = stored(start, f"{path}/round=0"), 0, [f"{path}/round=0"]
@@ -32,7 +34,7 @@ def reached(start: DataFrame, steps: DataFrame, path: str) -> DataFrame:
     while not newest.isEmpty():
         rounds += 1
         ahead = newest.withColumnRenamed("title", "at").join(steps, ["at", "back"]).select(F.col("to").alias("title"), "back").distinct()
-        newest = stored(ahead.join(seen, ["title", "back"], "left_anti"), f"{path}/round={rounds}")
+        newest = stored(ahead.join(seen.hint("merge"), ["title", "back"], "left_anti"), f"{path}/round={rounds}")
         folders.append(f"{path}/round={rounds}")
         if len(folders) > MERGE_EVERY:
             stored(spark.read.schema(start.schema).parquet(*folders), f"{path}/until={rounds}")
@@ -50,7 +52,7 @@ def _circles(titles: DataFrame, links: DataFrame, path: str) -> DataFrame:
     best linked article: what both searches find is that article's circle,
     and the rest falls into new parts by which of them found it.
     """
-    spark, found, phase = titles.sparkSession, [], 0
+    found, phase = [], 0
     waiting = stored(titles.select("title", F.lit(0).cast("bigint").alias("part")), f"{path}/phase=0/waiting")
     while not waiting.isEmpty():
         folder = f"{path}/phase={phase}"
@@ -79,7 +81,7 @@ def _circles(titles: DataFrame, links: DataFrame, path: str) -> DataFrame:
         phase += 1
         waiting = stored(rest, f"{path}/phase={phase}/waiting")
     if not found:
-        return spark.createDataFrame([], "title string, circle string")
+        return titles.select("title", F.col("title").alias("circle"))
     every = found[0]
     for part in found[1:]:
         every = every.unionByName(part)
@@ -93,11 +95,13 @@ def link_circles(snapshot: DataFrame, path: str) -> DataFrame:
     reaches it.  The largest circle (of equally large ones, the first by
     name) is the core; region tells whether an article is in it ('core'),
     reaches it ('in'), is reached from it ('out') or neither ('other').
+    The searches know articles by their number in the order of titles.
     Intermediate tables go below ``path``, which must be new.
     """
-    titles = stored(snapshot.select("title"), f"{path}/titles")
-    links = clean_edge_list(explode_links(snapshot)).join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi")
-    links = stored(links.select("src", "dst"), f"{path}/links")
+    names = stored(with_position(snapshot.select("title"), [F.asc("title")]), f"{path}/names")
+    titles = names.select(F.col("pos").alias("title"))
+    links = clean_edge_list(explode_links(snapshot)).join(names.toDF("a", "src"), "src").join(names.toDF("b", "dst"), "dst")
+    links = stored(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{path}/links")
     circles = stored(_circles(titles, links, path), f"{path}/circles")
     sizes = circles.groupBy("circle").agg(F.count(F.lit(1)).alias("n_articles"))
     core = sizes.orderBy(F.desc("n_articles"), "circle").limit(1).select("circle")
@@ -107,4 +111,6 @@ def link_circles(snapshot: DataFrame, path: str) -> DataFrame:
         F.bool_or(~F.col("back")).alias("ahead"), F.bool_or("back").alias("behind")
     )
     region = F.when(F.col("ahead") & F.col("behind"), "core").when(F.col("behind"), "in").when(F.col("ahead"), "out").otherwise("other")
-    return circles.join(sizes, "circle").join(marks, "title", "left").select("title", "circle", "n_articles", region.alias("region"))
+    found = circles.join(sizes, "circle").join(marks, "title", "left").select("title", "circle", "n_articles", region.alias("region"))
+    named = found.join(names.toDF("title", "article"), "title").join(names.toDF("circle", "first"), "circle")
+    return named.select(F.col("article").alias("title"), F.col("first").alias("circle"), "n_articles", "region")

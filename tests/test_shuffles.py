@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.history import link_history
 from linkrank.operators.revisions import latest_per_cutoff
-from linkrank.plans import pipelines
+from linkrank.plans import circles, pipelines
 from linkrank.sources.dump_text import file_lines
 
 
@@ -50,3 +50,18 @@ def test_link_lists_are_dealt_to_all_partitions(spark):
     )
     dealt = shuffles(link_history(revisions))
     assert len(dealt) == 3 and all("REPARTITION_BY_NUM" in line for line in dealt)
+
+
+def test_searches_never_broadcast_what_they_found(spark, tmp_path, monkeypatch):
+    plans, store = [], circles.stored
+
+    def watched(df, path):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return store(df, path)
+
+    monkeypatch.setattr(circles, "stored", watched)
+    start = spark.createDataFrame([(1, False)], "title bigint, back boolean")
+    steps = circles.both_ways(spark.createDataFrame([(1, 2)], "src bigint, dst bigint"))
+    assert circles.reached(start, steps, str(tmp_path / "search")).count() == 2
+    joins = [line for line in plans if "LeftAnti" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
