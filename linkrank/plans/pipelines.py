@@ -142,7 +142,7 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     return days
 
 
-def page_numbers(pages: DataFrame, path: str) -> tuple[DataFrame, Callable[[str], Column]]:
+def page_numbers(pages: DataFrame, path: str) -> tuple[DataFrame, Callable[[str | Column], Column]]:
     """number, title of all titles and links of ``pages``, and what gives the number of a column's titles.
 
     Numbers are hashes of the titles.  Should two titles share one, all are
@@ -151,14 +151,14 @@ def page_numbers(pages: DataFrame, path: str) -> tuple[DataFrame, Callable[[str]
     titles = stored(pages.select(F.explode(F.concat(F.array("title"), "links")).alias("title")).distinct(), path)
     n_titles, salt = titles.count(), 0
     while True:
-        number = lambda title, salt=salt: F.when(F.col(title).isNotNull(), title_hash(title, salt))
+        number = lambda title, salt=salt: F.when(F.isnotnull(title), title_hash(title, salt))
         names = titles.select(number("title").alias("number"), "title")
         if names.select("number").distinct().count() == n_titles:
             return names, number
         salt += 1
 
 
-def title_hash(title: str, salt: int) -> Column:
+def title_hash(title: str | Column, salt: int) -> Column:
     return F.xxhash64(title, F.lit(salt))
 
 

@@ -6,8 +6,9 @@ import random
 
 from linkrank.operators.graph import explode_links
 from linkrank.operators.rank import link_ranks
-from linkrank.plans.rank_updates import final_ranks, start_state, update_state
+from linkrank.plans.rank_updates import _messages, _pages, final_ranks, start_state, update_state
 from tests.fixtures import as_map
+from tests.test_shuffles import shuffles
 
 ROUNDS = 4
 
@@ -35,3 +36,22 @@ def test_updates_equal_a_full_ranking(spark, tmp_path):
         assert moved.where("title like 'far_' and title <> 'far9'").count() == 0
         assert edit or moved.count() == 0
         before = after
+
+
+def test_rounds_never_move_link_lists(spark, tmp_path):
+    before = spark.createDataFrame([("A", ["B", "C"]), ("B", ["A"])], "title string, links array<string>")
+    state = start_state(before, 2, str(tmp_path / "start"))
+    pages = _pages(state, before, before.where("title = 'A'")).persist()
+    pages.count()
+    moved = spark.createDataFrame([("A", 1, 0.5)], "title string, n_in bigint, rank double")
+    # Tables are too large for a broadcast on a large wiki.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = _messages(pages, moved, 2)
+        placed_once = [line for line in shuffles(sent) if "REPARTITION_BY_NUM" not in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        pages.unpersist()
+    assert len(placed_once) == 2  # what moved, and what it sends
+    assert {r["title"] for r in sent.collect()} == {"A", "B", "C"}
