@@ -10,10 +10,11 @@ with the edges.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import in_links
+from linkrank.operators.ordering import with_position
 from linkrank.operators.rank import (
     RoundRule,
     contributions_drop,
@@ -25,7 +26,9 @@ from linkrank.operators.rank import (
     starting_ranks,
 )
 from linkrank.operators.revisions import latest_per_cutoff, parse_revisions
+from linkrank.plans.pipelines import page_numbers
 from linkrank.session import fresh_path
+from linkrank.sources.folders import stored
 
 #: What a run's graph carries on every edge, so that the rounds need no request table.
 CARRIED = ["unranked", "damping", "offset", "iterations"]
@@ -33,19 +36,25 @@ CARRIED = ["unranked", "damping", "offset", "iterations"]
 SAVE_EVERY = 5
 
 
-def run_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """The columns of ``runs`` with title and links of each request's graph.
+def _by_day(runs: DataFrame) -> DataFrame:
+    """``runs`` with the day of their snapshot; a key cannot be null, so one without cutoff goes by an empty text."""
+    return runs.withColumn("day", F.coalesce(F.col("cutoff").cast("string"), F.lit("")))
+
+
+def day_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """day, title, links of the snapshots that ``runs`` ask for, each once and all in one pass.
 
     A run without cutoff sees every accepted revision, dates or not; a run
-    with one sees dated revisions written before it.  One pass makes the
-    snapshots of all cutoff days, and requests are joined to their day.
+    with one sees dated revisions written before it.
     """
     days = [r["cutoff"] for r in runs.select("cutoff").distinct().collect()]
     revs = parse_revisions(records, require_date=False, dedupe=False)
-    # A key cannot be null, so a snapshot without cutoff goes by an empty one.
-    snaps = latest_per_cutoff(revs, [("" if d is None else str(d), d) for d in days], "day")
-    asked = runs.withColumn("day", F.coalesce(F.col("cutoff").cast("string"), F.lit("")))
-    return snaps.select("day", "title", "links").join(asked, "day").drop("day")
+    return latest_per_cutoff(revs, [("" if d is None else str(d), d) for d in days], "day").select("day", "title", "links")
+
+
+def run_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The columns of ``runs`` with title and links of each request's graph."""
+    return day_snapshots(records, runs).join(_by_day(runs), "day").drop("day")
 
 
 def run_edges(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -77,30 +86,46 @@ def run_rank_requests(records: DataFrame, runs: DataFrame, output_dir: str | Non
     """Final ranks of every request: (run_id, title, rank).
 
     All requests iterate together, and a run leaves the loop after its own
-    last round.  The state of the runs still going is written once for
-    every round that some run wants saved, under
-    ``output_dir/checkpoints/iteration=<k>``, and a run's final ranks are
-    its rows of its last round; they are also written under
+    last round.  The loop knows runs and pages by number, which makes its
+    joins and sums cheap.  A run's state is written with names after each
+    round that it wants saved and after its last, under
+    ``output_dir/checkpoints/iteration=<k>``.  Its final ranks are its rows
+    of its last round; they are also written under
     ``output_dir/ranks/run_id=<id>``.  Rounds are all the driver counts,
     so there may be any number of requests.
     """
     spark = records.sparkSession
-    states = f"{output_dir or fresh_path(spark, 'requests')}/checkpoints"
+    work = fresh_path(spark, "requests")
+    states = f"{output_dir or work}/checkpoints"
     schema = "run_id string, title string, rank double"
-    asked = runs.select(F.greatest(F.coalesce("checkpoint_every", F.lit(1)), F.lit(1)).alias("every"), "iterations").distinct()
-    plans = [(r["every"], r["iterations"]) for r in asked.collect()]
+    every = F.greatest(F.coalesce("checkpoint_every", F.lit(1)), F.lit(1)).alias("every")
+    plans = [(r["every"], r["iterations"]) for r in runs.select(every, "iterations").distinct().collect()]
     if not plans:
         return spark.createDataFrame([], schema)
-    graph = run_graph(records, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    asked = _by_day(with_position(runs.select("run_id", "cutoff", "distinct_links", every, *CARRIED), [F.asc("run_id")]))
+    # Runs that differ in their rounds alone have the same ranks, so they share a number and a graph.
+    alike = Window.partitionBy("day", "distinct_links", "unranked", "damping", "offset")
+    asked = asked.withColumns({"run": F.min("pos").over(alike), "most": F.max("iterations").over(alike)})
+    asked = stored(asked, f"{work}/runs")
+    ranked = asked.select("day", "run", "distinct_links", "unranked", "damping", "offset", F.col("most").alias("iterations")).distinct()
+    snaps = stored(day_snapshots(records, runs), f"{work}/snapshots")
+    names, number = page_numbers(snaps, f"{work}/names")
+    mentions = snaps.select("day", F.col("title").alias("src"), F.explode("links").alias("dst"))
+    edges = mentions.select("day", number("src").alias("src"), number("dst").alias("dst")).join(ranked, "day")
+    graph = rank_graph(edges, distinct="distinct_links", keys=["run"], carry=CARRIED).persist(StorageLevel.MEMORY_AND_DISK)
     rule = RoundRule("unranked", "damping", "offset")
     try:
-        ranks = starting_ranks(graph, ["run_id"])
+        ranks = starting_ranks(graph, ["run"])
         for k in range(max(n for _, n in plans) + 1):
             if k:
-                ranks = rank_round(graph.where(F.col("iterations") >= k), ranks, rule, ["run_id"])
-            if k % SAVE_EVERY == 0 or any(k == n or (k < n and k % every == 0) for every, n in plans):
-                ranks.select("run_id", "title", "rank").write.parquet(f"{states}/iteration={k}")
-                ranks = spark.read.schema(schema).parquet(f"{states}/iteration={k}")
+                ranks = rank_round(graph.where(F.col("iterations") >= k), ranks, rule, ["run"])
+            due = any(k == n or (0 < k < n and k % every == 0) for every, n in plans)
+            if due or k % SAVE_EVERY == 0:
+                ranks = stored(ranks.select("run", "title", "rank"), f"{work}/rounds/iteration={k}")
+            if due:
+                wanted = asked.where((F.col("iterations") == k) | ((F.col("iterations") > k) & (F.lit(k) > 0) & (F.lit(k) % F.col("every") == 0)))
+                named = ranks.join(wanted.select("run", "run_id"), "run").withColumnRenamed("title", "number").join(names, "number")
+                named.select("run_id", "title", "rank").write.parquet(f"{states}/iteration={k}")
     finally:
         graph.unpersist()
     saved = spark.read.schema(f"{schema}, iteration int").parquet(states)

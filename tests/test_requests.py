@@ -90,3 +90,17 @@ def test_contributions_sum_to_the_next_round(spark, data_root):
     contribs = requests.run_contributions(records, runs, checkpoints, req["run_id"], k, req["unranked"])
     sums = {r.dst: r.s for r in contribs.groupBy("dst").agg(F.sum("contrib").alias("s")).collect()}
     assert _close(nxt, {t: float(req["offset"]) + float(req["damping"]) * s for t, s in sums.items()})
+
+
+def test_runs_that_differ_in_rounds_alone_share_a_graph(spark, monkeypatch):
+    lines = [f"REVISION 1 {k} {title} 2007-01-01T00:00:00Z user 1\nCATEGORY \nIMAGE \nMAIN {to}" for k, (title, to) in enumerate(["AB", "BA"])]
+    records = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "dump_file string, byte_offset bigint, value string")
+    runs = spark.createDataFrame(
+        [("short", None, 1, "hold", False, 0.5, 0.25, 1), ("long", None, 2, "hold", False, 0.5, 0.25, 1)],
+        "run_id string, cutoff date, iterations int, unranked string, distinct_links boolean, damping double, offset double, checkpoint_every int",
+    )
+    graphs, build = [], requests.rank_graph
+    monkeypatch.setattr(requests, "rank_graph", lambda *args, **options: graphs.append(build(*args, **options)) or graphs[-1])
+    got = {(r.run_id, r.title): r["rank"] for r in requests.run_rank_requests(records, runs).collect()}
+    assert got == {("short", "A"): 0.75, ("short", "B"): 0.75, ("long", "A"): 0.625, ("long", "B"): 0.625}
+    assert graphs[0].count() == 2
