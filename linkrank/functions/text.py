@@ -16,8 +16,14 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line ends).
+
+    A text that ends with one of the separators U+0085, U+2028 and U+2029
+    keeps it, and loses the white space before it.
+    """
+    separated = c.endswith("\u0085") | c.endswith("\u2028") | c.endswith("\u2029")
+    # One match finds both ends of a text.  Replacing the white space at its end tries every gap between its words.
+    return F.when(separated, F.regexp_replace(c, r"^\s+|\s+$", "")).otherwise(F.regexp_extract(c, r"(?s)^\s*(.*\S)?", 1))
 
 
 def tokens(c: Column) -> Column:
