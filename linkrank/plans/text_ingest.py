@@ -18,11 +18,8 @@ def ingest_text_files(records: DataFrame, out_path: str) -> DataFrame:
     """
     spark, done = records.sparkSession, f"{out_path}/files"
     if path_exists(spark, done):
-        # As a condition on names, this keeps Spark from reading the files at all; a join would come after their texts were shuffled.
+        # As a condition on names, this drops the lines of ingested files as they are read; a join would come after their texts were shuffled.
         ingested = [r["dump_file"] for r in spark.read.schema("dump_file string").parquet(done).distinct().collect()]
         records = records.where(~F.col("dump_file").isin(ingested))
-    new = records.persist()
-    append_positions_once(new, f"{out_path}/revisions", f"{out_path}/quarantine")
-    new.select("dump_file").distinct().write.mode("append").parquet(done)
-    new.unpersist()
+    append_positions_once(records, f"{out_path}/revisions", f"{out_path}/quarantine", done)
     return read_revisions(spark, f"{out_path}/revisions")

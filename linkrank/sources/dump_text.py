@@ -83,18 +83,24 @@ def read_positioned_records(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
+    # Dealt here, the lines are read and shuffled once for both uses below.
+    lines = lines.repartition("dump_file", "split")
     in_split = Window.partitionBy("dump_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    ends = lines.withColumn("end", F.sum(F.octet_length("value") + 1).over(in_split))
     # Empty lines separate records; the last one before a line tells which record the line is in.
-    placed = ends.withColumn("gap", F.max(F.when(F.col("value") == "", F.col("end"))).over(in_split))
+    size, gap = F.octet_length("value") + 1, F.when(F.col("value") == "", F.col("line"))
+    placed = lines.withColumn("end", F.sum(size).over(in_split)).withColumn("gap", F.max(gap).over(in_split))
     before = Window.partitionBy("dump_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        placed.groupBy("dump_file", "split")
-        .agg(F.max("end").alias("size"), F.max("gap").alias("last_gap"))
-        .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
-        .select("dump_file", "split", "start", F.max(F.col("start") + F.col("last_gap")).over(before).alias("earlier_gap"))
+        lines.groupBy("dump_file", "split")
+        .agg(F.sum(size).alias("size"), F.max(gap).alias("last_gap"))
+        .select(
+            "dump_file",
+            "split",
+            F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"),
+            F.last("last_gap", ignorenulls=True).over(before).alias("earlier_gap"),
+        )
     )
-    record = F.coalesce(F.col("start") + F.col("gap"), "earlier_gap", F.lit(0)).alias("record")
+    record = F.coalesce("gap", "earlier_gap", F.lit(-1)).alias("record")
     line = F.struct((F.col("start") + F.col("end") - F.octet_length("value") - 1).alias("at"), "value").alias("line")
     whole = (
         placed.join(splits, ["dump_file", "split"])
@@ -104,7 +110,7 @@ def read_positioned_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
         .select("dump_file", F.col("lines")[0]["at"].alias("at"), F.array_join("lines.value", "\n").alias("value"))
     )
-    leading = F.octet_length("value") - F.octet_length(F.regexp_replace("value", r"^\s+", ""))
-    return whole.select("dump_file", (F.col("at") + leading).alias("byte_offset"), strip_ws(F.col("value")).alias("value")).where(
-        F.col("value") != ""
+    leading = F.octet_length(F.regexp_extract("value", r"^\s*", 0))
+    return whole.where(F.col("value").rlike(r"\S")).select(
+        "dump_file", (F.col("at") + leading).alias("byte_offset"), strip_ws(F.col("value")).alias("value")
     )

@@ -45,8 +45,11 @@ def _add_new(rows: DataFrame, path: str, first: str, last: str) -> None:
     once.drop("_part").write.mode("append").partitionBy("dump_file").parquet(path)
 
 
-def append_positions_once(batch: DataFrame, revisions_path: str, quarantine_path: str) -> None:
-    """Parse one batch of records and append rows whose position is not stored yet."""
+def append_positions_once(batch: DataFrame, revisions_path: str, quarantine_path: str, files_path: str | None = None) -> None:
+    """Parse one batch of records and append rows whose position is not stored yet.
+
+    The names of the batch's dump files are added to ``files_path``, if given, after their rows.
+    """
     typed = typed_records(batch, require_date=False).select(*REVISION_COLUMNS, "reason", "value")
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -54,6 +57,8 @@ def append_positions_once(batch: DataFrame, revisions_path: str, quarantine_path
         if first is not None:
             _add_new(accepted_of(typed, dedupe=False), revisions_path, first, last)
             _add_new(rejected_of(typed, dedupe=False), quarantine_path, first, last)
+        if files_path:
+            typed.select("dump_file").distinct().write.mode("append").parquet(files_path)
     finally:
         typed.unpersist()
 

@@ -42,3 +42,14 @@ def test_positions_and_repeated_deliveries(spark, tmp_path):
     for _ in range(2):
         rows = ingest_text_files(records, str(tmp_path / "out")).collect()
         assert len(rows) == 20 and {r.dump_file for r in rows} == {"007"}
+
+
+def test_lines_are_dealt_and_sorted_once(spark, tmp_path):
+    folder = tmp_path / "text" / "file=a"
+    folder.mkdir(parents=True)
+    (folder / "part.txt").write_text("abc\n\ndef")
+    records = read_positioned_records(spark, str(tmp_path / "text"))
+    assert len(records.collect()) == 2
+    plan = records._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+    assert sum("Sort [" in row and "line#" in row for row in plan) == 1
+    assert sum("Scan text" in row for row in plan) == 1
